@@ -151,23 +151,60 @@ _AS241_F = (1.0, 5.99832206555887937690e-1, 1.36929880922735805310e-1, 1.4875361
             2.04426310338993978564e-15)
 
 
-def _poly(coefs: Sequence[float], x: Column) -> Column:
-    acc = F.lit(coefs[-1])
-    for a in reversed(coefs[:-1]):
-        acc = acc * x + F.lit(a)
-    return acc
-
-
-def inverse_normal(p: str | Column) -> Column:
-    """Standard normal quantile of ``p`` in (0, 1) as a native expression (Wichura's AS241)."""
-    pc = col(p)
-    q = pc - F.lit(0.5)
-    r_central = F.lit(0.180625) - q * q
-    central = q * _poly(_AS241_A, r_central) / _poly(_AS241_B, r_central)
-    tail_p = F.when(q < 0, pc).otherwise(F.lit(1.0) - pc)
-    r = F.sqrt(-F.log(tail_p))
-    near = _poly(_AS241_C, r - F.lit(1.6)) / _poly(_AS241_D, r - F.lit(1.6))
-    far = _poly(_AS241_E, r - F.lit(5.0)) / _poly(_AS241_F, r - F.lit(5.0))
-    tail = F.when(r <= 5.0, near).otherwise(far)
-    signed_tail = F.when(q < 0, -tail).otherwise(tail)
-    return F.when(pc.isNull(), F.lit(None)).when(F.abs(q) <= 0.425, central).otherwise(signed_tail)
+def _poly_sql(coefs: Sequence[float], x: str) -> str:
+    """Horner evaluation of ``sum(coefs[i] * x**i)`` as one ``aggregate`` over the coefficients.
+
+    ``x`` appears once, so the expression stays compact however many terms there are.
+    """
+    arr = "array(" + ", ".join(f"{a!r}D" for a in reversed(coefs)) + ")"
+    return f"aggregate({arr}, 0.0D, (acc, a) -> acc * {x} + a)"
+
+
+def inverse_normal_sql(p: str) -> str:
+    """SQL text of the standard normal quantile of ``p`` in (0, 1) (Wichura's AS241).
+
+    ``p`` should be a column reference; it is repeated inside the expression.
+    """
+    q = f"({p} - 0.5D)"
+    rc = f"(0.180625D - {q} * {q})"
+    central = f"{q} * {_poly_sql(_AS241_A, rc)} / {_poly_sql(_AS241_B, rc)}"
+    r = f"sqrt(-ln(CASE WHEN {q} < 0 THEN {p} ELSE 1.0D - {p} END))"
+    near = f"{_poly_sql(_AS241_C, f'({r} - 1.6D)')} / {_poly_sql(_AS241_D, f'({r} - 1.6D)')}"
+    far = f"{_poly_sql(_AS241_E, f'({r} - 5.0D)')} / {_poly_sql(_AS241_F, f'({r} - 5.0D)')}"
+    tail = f"(CASE WHEN {r} <= 5.0D THEN {near} ELSE {far} END)"
+    return (
+        f"CASE WHEN {p} IS NULL THEN NULL WHEN abs({q}) <= 0.425D THEN {central} "
+        f"WHEN {q} < 0 THEN -{tail} ELSE {tail} END"
+    )
+
+
+def inverse_normal(p: str) -> Column:
+    """Standard normal quantile of column ``p`` as a native expression."""
+    return F.expr(inverse_normal_sql(f"`{p}`"))
+
+
+def with_inverse_normal(df, cols: Sequence[str]):
+    """Replace probability columns by their normal quantiles (Wichura's AS241).
+
+    Evaluated in two projections: the first computes ``q = p - 0.5`` and the tail radius
+    ``r = sqrt(-ln(min(p, 1 - p)))``; the second evaluates the rational functions of those.
+    Each intermediate is computed once per row and the generated code stays small.
+    """
+    keep = [c for c in df.columns if c not in cols]
+    staged = df.select(
+        *keep,
+        *[F.expr(f"`{c}` - 0.5D").alias(f"__q_{c}") for c in cols],
+        *[F.expr(f"sqrt(-ln(least(`{c}`, 1.0D - `{c}`)))").alias(f"__r_{c}") for c in cols],
+    )
+    out = []
+    for c in cols:
+        q, r = f"`__q_{c}`", f"`__r_{c}`"
+        rc = f"(0.180625D - {q} * {q})"
+        central = f"{q} * {_poly_sql(_AS241_A, rc)} / {_poly_sql(_AS241_B, rc)}"
+        near = f"{_poly_sql(_AS241_C, f'({r} - 1.6D)')} / {_poly_sql(_AS241_D, f'({r} - 1.6D)')}"
+        far = f"{_poly_sql(_AS241_E, f'({r} - 5.0D)')} / {_poly_sql(_AS241_F, f'({r} - 5.0D)')}"
+        tail = f"(CASE WHEN {r} <= 5.0D THEN {near} ELSE {far} END)"
+        sql = (f"CASE WHEN {q} IS NULL THEN NULL WHEN abs({q}) <= 0.425D THEN {central} "
+               f"WHEN {q} < 0 THEN -{tail} ELSE {tail} END")
+        out.append(F.expr(sql).alias(c))
+    return staged.select(*keep, *out)
