@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 _VERSIONS = "_v"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and the path as a Hadoop ``Path``."""
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     conf = spark._jsc.hadoopConfiguration()
@@ -35,7 +36,7 @@ def _new_version() -> str:
 
 def committed_versions(spark: SparkSession, table: str) -> list[str]:
     """Version folders of ``table`` that hold a complete write, oldest first."""
-    fs, root = _fs(spark, f"{table.rstrip('/')}/{_VERSIONS}")
+    fs, root = filesystem(spark, f"{table.rstrip('/')}/{_VERSIONS}")
     if not fs.exists(root):
         return []
     out = []
