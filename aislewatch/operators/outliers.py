@@ -61,12 +61,9 @@ class GroupIqrCap:
         self.fence_table: DataFrame | None = None
 
     def fit(self, df: DataFrame) -> "GroupIqrCap":
-        aggs = [F.percentile(F.col(c), F.array(F.lit(0.25), F.lit(0.75))).alias(f"_q_{c}") for c in self.cols]
-        wide = df.groupBy(self.group).agg(*aggs)
-        self.fence_table = wide.select(
-            self.group,
-            *[(F.col(f"_q_{c}")[1] + F.lit(self.k) * (F.col(f"_q_{c}")[1] - F.col(f"_q_{c}")[0])).alias(f"__fence_{c}")
-              for c in self.cols],
+        long = profile.quartile_fences(df, self.cols, self.k, by=[self.group])
+        self.fence_table = long.groupBy(self.group).pivot("feature", self.cols).agg(F.first("fence")).select(
+            self.group, *[F.col(f"`{c}`").alias(f"__fence_{c}") for c in self.cols]
         )
         return self
 

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislewatch.operators.quantiles import exact_quantiles
 from aislewatch.operators.relational import null_safe_join
 
 FEATURE, VALUE = "feature", "value"
@@ -39,10 +40,13 @@ def describe(
     """Count, mean, sample deviation, min, exact percentiles and max of each column (per group)."""
     names = list(pct_names) if pct_names else [f"p{int(round(p * 100))}" for p in percentiles]
     v = F.col(VALUE)
-    agg = melt(df, cols, by).groupBy(*by, FEATURE).agg(
+    long = melt(df, cols, by)
+    moments = long.groupBy(*by, FEATURE).agg(
         F.count(v).cast("bigint").alias("count"), F.avg(v).alias("mean"), F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"), F.percentile(v, _lit_array(percentiles)).alias("_pct"), F.max(v).alias("max"),
+        F.min(v).alias("min"), F.max(v).alias("max"),
     )
+    quants = exact_quantiles(long, [*by, FEATURE], VALUE, percentiles, out="_pct").drop("n")
+    agg = null_safe_join(moments, quants, [*by, FEATURE])
     return agg.select(
         *by, FEATURE, "count", "mean", "std", "min",
         *[F.col("_pct")[i].alias(n) for i, n in enumerate(names)], "max",
@@ -51,9 +55,10 @@ def describe(
 
 def quartile_fences(df: DataFrame, cols: Sequence[str], k: float = 1.5, by: Sequence[str] = ()) -> DataFrame:
     """Exact q1, q3 and the upper fence ``q3 + k*(q3 - q1)`` of each column (per group)."""
-    q = melt(df, cols, by).groupBy(*by, FEATURE).agg(
-        F.percentile(F.col(VALUE), _lit_array([0.25, 0.75])).alias("_q")
-    )
+    long = melt(df, cols, by)
+    present = long.select(*by, FEATURE).distinct()
+    q = null_safe_join(present, exact_quantiles(long, [*by, FEATURE], VALUE, [0.25, 0.75], out="_q").drop("n"),
+                       [*by, FEATURE])
     q1, q3 = F.col("_q")[0], F.col("_q")[1]
     return q.select(*by, FEATURE, q1.alias("q1"), q3.alias("q3"), (q3 + F.lit(k) * (q3 - q1)).alias("fence"))
 
@@ -173,9 +178,7 @@ def letter_values(df: DataFrame, value: str, by: Sequence[str], depth: int = 5)
     probs = []
     for i in range(1, depth + 1):
         probs += [2.0 ** -i, 1.0 - 2.0 ** -i]
-    agg = df.where(F.col(value).isNotNull()).groupBy(*by).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"), F.percentile(F.col(value), _lit_array(probs)).alias("_q")
-    )
+    agg = exact_quantiles(df, by, value, probs, out="_q").withColumn("n", F.col("n").cast("bigint"))
     structs = [
         F.struct(F.lit(i).alias("depth"), F.col("_q")[2 * (i - 1)].alias("lower"),
                  F.col("_q")[2 * (i - 1) + 1].alias("upper"))
@@ -188,9 +191,8 @@ def box_stats(df: DataFrame, value: str, keys: Sequence[str], k: float = 1.5) ->
     """Quartiles, whiskers at ``k`` IQR, and outlier count per group."""
     v = F.col(value)
     data = df.where(v.isNotNull())
-    q = data.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile(v, _lit_array([0.25, 0.5, 0.75])).alias("_q")
-    ).select(*keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
+    q = exact_quantiles(data, keys, value, [0.25, 0.5, 0.75], out="_q").select(
+        *keys, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"))
     f = q.select(*keys, (F.col("q1") - k * (F.col("q3") - F.col("q1"))).alias("_lo"),
                  (F.col("q3") + k * (F.col("q3") - F.col("q1"))).alias("_hi"))
     tails = null_safe_join(data.select(*keys, value), f, keys, how="inner").groupBy(*keys).agg(

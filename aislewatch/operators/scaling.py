@@ -194,11 +194,14 @@ class QuantileNormal:
         self.stats: FittedStats | None = None
 
     def fit(self, df: DataFrame) -> "QuantileNormal":
+        from aislewatch.operators.profile import melt
+        from aislewatch.operators.quantiles import exact_quantiles
+
         probs = [i / (self.n - 1) for i in range(self.n)]
-        arr = F.array(*[F.lit(p) for p in probs])
-        r = df.agg(*[F.percentile(F.col(c), arr).alias(c) for c in self.cols]).first()
+        rows = exact_quantiles(melt(df, self.cols), ["feature"], "value", probs).collect()
+        knots = {r["feature"]: list(r["quantiles"]) for r in rows}
         self.stats = FittedStats("quantile_normal", {"cols": self.cols, "n": self.n},
-                                 {c: {"knots": r[c]} for c in self.cols})
+                                 {c: {"knots": knots.get(c)} for c in self.cols})
         return self
 
     def _knot_array(self, c: str) -> str:
