@@ -161,7 +161,8 @@ def train(
     lr: float = 1e-3,
     valid_fraction: float = 0.1,
     id_cols: Sequence[str] = (),
-    partitions: int = 8,
+    partitions: int | None = None,
+    rows_per_partition: int = 250_000,
     seed: int = 0,
 ) -> TrainingResult:
     """Train on the rows of ``df`` (features ``cols``, nulls as 0) with a seeded hash split
@@ -175,6 +176,10 @@ def train(
         feats = feats.withColumn(sampling.DRAW, F.rand(seed))
     feats = feats.withColumn("__valid", F.col(sampling.DRAW) < F.lit(float(valid_fraction))).drop(sampling.DRAW)
     key = F.xxhash64(*[F.col(c) for c in (list(id_cols) or cols)])
+    if partitions is None:
+        # Enough partitions that each holds a bounded number of rows in its task's memory.
+        rows = feats.count()
+        partitions = max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_partition), 1)
     data = runtime.cut_lineage(feats.repartition(partitions, key).select(*cols, "__valid"))
     model = Autoencoder.init(widths, activations, bottleneck, seed)
     cols = list(cols)

@@ -2,14 +2,17 @@
 
 Rows are first reduced to counts per distinct value and group (partial aggregation), so the
 rank arithmetic runs over distinct values, not rows: mid-ranks come from a running sum of the
-counts in value order, and the tie correction from the count of each value.
+counts in value order (range-bucketed, see :func:`aislewatch.operators.metrics.cumulative_before`),
+and the tie correction from the count of each value.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aislewatch.operators.metrics import cumulative_before
+
 
 def chi2_1df_upper_tail(h: Column) -> Column:
     """Upper tail of chi-square with one degree of freedom: ``erfc(sqrt(h / 2))``.
@@ -31,15 +34,14 @@ def kruskal_wallis_two(df: DataFrame, value: str, in_a: Column, in_b: Column) ->
     """Tie-corrected H and p-value for groups A and B of ``value`` (rows in neither are ignored).
 
     One row: ``n_a, n_b, h_stat, p_value``; H and p are null when a group is empty or every
-    value is equal. The window runs over distinct values only.
+    value is equal. Running sums run over distinct values, in range buckets.
     """
     rows = df.where(F.col(value).isNotNull() & (in_a | in_b)).select(
         F.col(value).alias("v"), F.when(in_a, 1).otherwise(0).alias("a"), F.when(in_a, 0).otherwise(1).alias("b")
     )
     counts = rows.groupBy("v").agg(F.count(F.lit(1)).alias("t"), F.sum("a").alias("ta"), F.sum("b").alias("tb"))
-    w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = counts.withColumn("below", F.coalesce(F.sum("t").over(w), F.lit(0))).withColumn(
-        "mid", F.col("below") + (F.col("t") + F.lit(1.0)) / F.lit(2.0)
+    ranked = cumulative_before(counts, [], "v", ["t"]).withColumn(
+        "mid", F.col("t_before") + (F.col("t") + F.lit(1.0)) / F.lit(2.0)
     )
     s = ranked.agg(
         F.sum("t").cast("double").alias("N"),

@@ -64,14 +64,15 @@ def replace_table(
 ) -> str:
     """Write ``df`` as a new complete version of ``table`` and return that version's path.
 
-    With ``partition_by`` the rows are first hash-partitioned on those columns, so each
-    output partition folder is written by one task and holds few files.
+    With ``partition_by`` the rows are rebalanced on those columns first: adaptive execution
+    keeps each partition value's rows together where it can, so folders hold few files, and
+    splits a value with too many rows over several tasks.
     """
     spark = df.sparkSession
     target = f"{table.rstrip('/')}/{_VERSIONS}/{_new_version()}"
     writer_df = df
     if partition_by:
-        writer_df = df.repartition(*partition_by)
+        writer_df = df.hint("rebalance", *partition_by)
     writer = writer_df.write.mode("errorifexists").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
