@@ -1,45 +1,33 @@
 """Exact quantiles (linear interpolation at ``q * (n - 1)``) without holding a whole column in one task.
 
 ``percentile`` keeps a count for every distinct value of a group and merges those maps in one
-task, which does not scale for a continuous column or a hot group. Here the work is two
-aggregates that both combine partially on the map side:
+task, which does not scale for a continuous column or a hot group. Here:
 
 1. ``percentile_approx`` (a Greenwald-Khanna sketch with rank error at most ``n / accuracy``)
-   gives, for each wanted probability ``p``, values ``lo`` and ``hi`` at ``p -/+ 3/accuracy``.
-   The order statistics that ``p`` interpolates between lie in ``[lo, hi]``.
-2. One aggregate counts the values below ``lo``, equal to ``lo`` and equal to ``hi``, keeps
-   the nearest value on either side of the bracket (a small group's sketch ranks are exact
-   but whole, so a neighbour can sit one rank outside), and collects only the values
-   strictly between ``lo`` and ``hi``: about ``6 n / accuracy`` values.
-
-The order statistic of rank ``k`` is then read from those counts and the sorted middle values,
-and the quantile is interpolated between ranks ``floor(q (n-1))`` and ``ceil(q (n-1))``.
+   gives, for each wanted probability ``p``, a bracket ``[lo, hi]`` at ``p -/+ 3/accuracy``,
+   which holds the order statistics that ``p`` interpolates between.
+2. The sorted bracket ends cut the value line into points (a value equal to an end) and open
+   segments between them. One aggregate per (group, piece) counts its rows and keeps its
+   smallest and largest value; only for segments inside a bracket does it also keep the
+   sorted values, about ``6 n / accuracy`` of them in all. Equal values at a bracket end are
+   only counted, so a heavy tie never becomes a long list.
+3. A running count over the pieces of a group (a few hundred rows at most) gives each
+   piece's first rank, and the order statistic of rank ``k`` is read from the piece holding it.
+   A small group's sketch ranks are exact but whole, so a needed rank can fall just outside a
+   bracket; the neighbouring segment's smallest or largest value covers it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aislewatch.operators.relational import null_safe_join
 
 ACCURACY = 10_000
-
-
-def _stat_sql(i: int, k: str) -> str:
-    """SQL for the order statistic of 0-based rank ``k`` inside bracket ``i``."""
-    below, at_lo, at_hi, mids = f"`__b{i}`", f"`__l{i}`", f"`__h{i}`", f"`__m{i}`"
-    lo, hi, under, over = f"`__lo{i}`", f"`__hi{i}`", f"`__u{i}`", f"`__o{i}`"
-    inside = f"({below} + {at_lo} + size({mids}) + {at_hi})"
-    return (
-        f"(CASE WHEN {k} < {below} - 1 THEN NULL "
-        f"WHEN {k} = {below} - 1 THEN {under} "
-        f"WHEN {k} < {below} + {at_lo} THEN {lo} "
-        f"WHEN {k} < {below} + {at_lo} + size({mids}) THEN element_at({mids}, CAST({k} - {below} - {at_lo} + 1 AS INT)) "
-        f"WHEN {k} < {inside} THEN {hi} WHEN {k} = {inside} THEN {over} ELSE NULL END)"
-    )
+ALL = "__all"
 
 
 def exact_quantiles(
@@ -51,51 +39,82 @@ def exact_quantiles(
     accuracy: int = ACCURACY,
 ) -> DataFrame:
     """One row per group of ``keys`` with non-null values: ``n`` and an array of exact quantiles."""
-    keys = list(keys)
+    user_keys = list(keys)
+    keys = user_keys or [ALL]
     probs = [float(p) for p in probs]
+    m = len(probs)
     eps = 3.0 / accuracy
     brackets = [max(0.0, p - eps) for p in probs] + [min(1.0, p + eps) for p in probs]
-    data = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("__v"))
+    base = df if user_keys else df.withColumn(ALL, F.lit(1))
+    data = base.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("__v"))
+
     sketch = data.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__n"),
         F.percentile_approx("__v", F.array(*[F.lit(b) for b in brackets]), accuracy).alias("__br"),
     )
-    m = len(probs)
-    bounds = sketch.select(
+    # Sorted distinct bracket ends, and whether each open segment between two ends lies inside
+    # some bracket.
+    bounds = sketch.withColumn("__e", F.array_sort(F.array_distinct("__br"))).withColumn(
+        "__in",
+        F.expr(
+            "CASE WHEN size(__e) < 2 THEN CAST(array() AS ARRAY<BOOLEAN>) ELSE "
+            "transform(sequence(1, size(__e) - 1), j -> "
+            f"exists(sequence(0, {m - 1}), i -> __br[i] <= __e[j - 1] AND __e[j] <= __br[i + {m}])) END"
+        ),
+    )
+    joined = null_safe_join(data, bounds.select(*keys, "__e", "__in"), keys, how="inner")
+    lt = F.size(F.filter("__e", lambda e: e < F.col("__v")))
+    le = F.size(F.filter("__e", lambda e: e <= F.col("__v")))
+    tagged = joined.select(*keys, "__v", "__in", lt.alias("__lt"), le.alias("__le"))
+    is_point = F.col("__le") > F.col("__lt")
+    inside = (
+        (~is_point)
+        & (F.col("__lt") >= 1)
+        & (F.col("__lt") <= F.size("__in"))
+        & F.coalesce(F.element_at("__in", F.greatest(F.col("__lt"), F.lit(1))), F.lit(False))
+    )
+    pieces = tagged.select(
+        *keys, "__v",
+        (F.col("__lt") * 2 + F.when(is_point, 1).otherwise(0)).alias("__o"),
+        inside.alias("__keep"),
+    ).groupBy(*keys, "__o").agg(
+        F.count(F.lit(1)).alias("__c"),
+        F.min("__v").alias("__min"),
+        F.max("__v").alias("__max"),
+        F.array_sort(F.collect_list(F.when(F.col("__keep"), F.col("__v")))).alias("__vals"),
+    )
+    # Each group has at most 2 * (2m) + 1 pieces, so this window is small.
+    w = Window.partitionBy(*keys).orderBy("__o").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = pieces.withColumn("__before", F.coalesce(F.sum("__c").over(w), F.lit(0)))
+
+    targets = sketch.select(
         *keys, "__n",
-        *[F.col("__br")[i].alias(f"__lo{i}") for i in range(m)],
-        *[F.col("__br")[m + i].alias(f"__hi{i}") for i in range(m)],
+        F.posexplode(F.array(*[F.lit(p) for p in probs])).alias("__i", "__p"),
+    ).withColumn("__pos", F.col("__p") * (F.col("__n") - 1))
+    targets = targets.withColumn("__k", F.explode(F.array(
+        F.floor("__pos").cast("long"), F.ceil("__pos").cast("long"))))
+    t = targets.alias("t")
+    r = ranked.alias("r")
+    cond = [F.col(f"t.{k}").eqNullSafe(F.col(f"r.{k}")) for k in keys] + [
+        F.col("r.__before") <= F.col("t.__k"), F.col("t.__k") < F.col("r.__before") + F.col("r.__c")]
+    hit = t.join(r, on=cond, how="left").select(
+        *[F.col(f"t.{k}").alias(k) for k in keys], "t.__n", "t.__i", "t.__pos", "t.__k",
+        F.when(F.col("r.__o") % 2 == 1, F.col("r.__min"))
+        .when(F.size("r.__vals") > 0,
+              F.element_at("r.__vals", (F.col("t.__k") - F.col("r.__before") + 1).cast("int")))
+        .when(F.col("t.__k") == F.col("r.__before"), F.col("r.__min"))
+        .when(F.col("t.__k") == F.col("r.__before") + F.col("r.__c") - 1, F.col("r.__max"))
+        .alias("__s"),
     )
-    if keys:
-        joined = null_safe_join(data, bounds, keys, how="inner")
-    else:
-        # One group: its bracket values are a handful of numbers, applied as literals.
-        b = bounds.first()
-        if b is None:
-            return bounds.select(F.col("__n").alias("n"), F.array(*[F.lit(None).cast("double")] * len(probs)).alias(out))
-        joined = data.select("__v", *[F.lit(b[c]).alias(c) for c in bounds.columns])
-    v = F.col("__v")
-    aggs = [F.first("__n").alias("__n")]
-    for i in range(m):
-        lo, hi = F.col(f"__lo{i}"), F.col(f"__hi{i}")
-        aggs += [
-            F.first(lo).alias(f"__lo{i}"),
-            F.first(hi).alias(f"__hi{i}"),
-            F.count(F.when(v < lo, 1)).alias(f"__b{i}"),
-            F.count(F.when(v == lo, 1)).alias(f"__l{i}"),
-            F.count(F.when((v == hi) & (hi > lo), 1)).alias(f"__h{i}"),
-            F.array_sort(F.collect_list(F.when((v > lo) & (v < hi), v))).alias(f"__m{i}"),
-            F.max(F.when(v < lo, v)).alias(f"__u{i}"),
-            F.min(F.when(v > hi, v)).alias(f"__o{i}"),
-        ]
-    counted = joined.groupBy(*keys).agg(*aggs)
-    values: list[Column] = []
-    for i, p in enumerate(probs):
-        pos = f"({p!r}D * (`__n` - 1))"
-        k0, k1 = f"CAST(floor({pos}) AS BIGINT)", f"CAST(ceil({pos}) AS BIGINT)"
-        s0, s1 = _stat_sql(i, k0), _stat_sql(i, k1)
-        values.append(F.expr(f"{s0} + ({pos} - {k0}) * ({s1} - {s0})"))
-    return counted.select(*keys, F.col("__n").alias("n"), F.array(*values).alias(out))
+    per_prob = hit.groupBy(*keys, "__n", "__i", "__pos").agg(
+        F.min("__k").alias("__k0"),
+        F.min_by("__s", "__k").alias("__s0"),
+        F.max_by("__s", "__k").alias("__s1"),
+    ).withColumn("__q", F.col("__s0") + (F.col("__pos") - F.col("__k0")) * (F.col("__s1") - F.col("__s0")))
+    result = per_prob.groupBy(*keys, "__n").agg(
+        F.array_sort(F.collect_list(F.struct("__i", "__q"))).alias("__qs")
+    ).select(*keys, F.col("__n").alias("n"), F.transform("__qs", lambda s: s["__q"]).alias(out))
+    return result if user_keys else result.drop(ALL)
 
 
 def quantile_row(df: DataFrame, value: str, probs: Sequence[float]) -> list[float | None]:
