@@ -1,7 +1,8 @@
 """Exact quantiles (linear interpolation at ``q * (n - 1)``) without holding a whole column in one task.
 
 ``percentile`` keeps a count for every distinct value of a group and merges those maps in one
-task, which does not scale for a continuous column or a hot group. Here:
+task, which does not scale for a continuous column or a hot group. Groups small enough for a
+bounded buffer use it; for larger groups:
 
 1. ``percentile_approx`` (a Greenwald-Khanna sketch with rank error at most ``n / accuracy``)
    gives, for each wanted probability ``p``, a bracket ``[lo, hi]`` at ``p -/+ 3/accuracy``,
@@ -29,6 +30,10 @@ from aislewatch.operators.relational import null_safe_join
 ACCURACY = 10_000
 ALL = "__all"
 
+# Groups up to this many rows use Spark's exact ``percentile``, whose buffer then holds at most
+# this many values; larger groups take the sketch-bracket path.
+SMALL_GROUP_ROWS = 100_000
+
 
 def exact_quantiles(
     df: DataFrame,
@@ -37,16 +42,42 @@ def exact_quantiles(
     probs: Sequence[float],
     out: str = "quantiles",
     accuracy: int = ACCURACY,
+    small_group_rows: int = SMALL_GROUP_ROWS,
 ) -> DataFrame:
-    """One row per group of ``keys`` with non-null values: ``n`` and an array of exact quantiles."""
+    """One row per group of ``keys`` with non-null values: ``n`` and an array of exact quantiles.
+
+    A first aggregate counts each group's rows. Groups of at most ``small_group_rows`` rows
+    are finished with ``percentile`` (a bounded buffer per group); larger groups, if any, with
+    the sketch-bracket pieces described above.
+    """
     user_keys = list(keys)
     keys = user_keys or [ALL]
     probs = [float(p) for p in probs]
+    base = df if user_keys else df.withColumn(ALL, F.lit(1))
+    data = base.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("__v"))
+    # One small action decides whether any group is too large for ``percentile``; callers pass
+    # inputs that are cheap to re-read (a scan or a checkpoint).
+    sizes = data.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    big_keys = sizes.where(F.col("__n") > small_group_rows).select(*keys)
+    has_big = big_keys.limit(1).count() > 0
+    small_data = null_safe_join(data, big_keys, keys, how="left_anti") if has_big else data
+    small = small_data.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.percentile("__v", F.array(*[F.lit(p) for p in probs])).alias(out),
+    )
+    result = small
+    if has_big:
+        big = null_safe_join(data, big_keys, keys, how="left_semi")
+        result = small.unionByName(_bracket_quantiles(big, keys, probs, out, accuracy))
+    return result if user_keys else result.drop(ALL)
+
+
+def _bracket_quantiles(data: DataFrame, keys: list[str], probs: list[float], out: str, accuracy: int) -> DataFrame:
+    """The sketch-bracket computation for groups too large for ``percentile``; ``data`` has
+    ``keys`` and the non-null values in ``__v``."""
     m = len(probs)
     eps = 3.0 / accuracy
     brackets = [max(0.0, p - eps) for p in probs] + [min(1.0, p + eps) for p in probs]
-    base = df if user_keys else df.withColumn(ALL, F.lit(1))
-    data = base.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("__v"))
 
     sketch = data.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("__n"),
@@ -111,10 +142,9 @@ def exact_quantiles(
         F.min_by("__s", "__k").alias("__s0"),
         F.max_by("__s", "__k").alias("__s1"),
     ).withColumn("__q", F.col("__s0") + (F.col("__pos") - F.col("__k0")) * (F.col("__s1") - F.col("__s0")))
-    result = per_prob.groupBy(*keys, "__n").agg(
+    return per_prob.groupBy(*keys, "__n").agg(
         F.array_sort(F.collect_list(F.struct("__i", "__q"))).alias("__qs")
     ).select(*keys, F.col("__n").alias("n"), F.transform("__qs", lambda s: s["__q"]).alias(out))
-    return result if user_keys else result.drop(ALL)
 
 
 def quantile_row(df: DataFrame, value: str, probs: Sequence[float]) -> list[float | None]:
