@@ -33,7 +33,7 @@ def test_stock_queries_match_sql(spark, sf01, query, sql):
     assert_matches_sql(query(spark, sf01), sql, sf01)
 
 
-def test_inverse_normal_matches_reference(spark):
+def test_inverse_normal_matches_python_statistics(spark):
     ps = [1e-7, 1e-4, 0.01, 0.2, 0.425, 0.5, 0.6, 0.9, 0.975, 0.999999]
     df = spark.createDataFrame([(p,) for p in ps], "p double")
     got = [r[0] for r in df.select(inverse_normal("p")).collect()]
