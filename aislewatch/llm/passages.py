@@ -102,7 +102,8 @@ def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for part in text_slices(batch.column(1).slice(i, 1)):
                 hashes = word_hashes(part.data, find_words(part.data, part.bounds))
                 anchors = window_anchors(hashes)
-                runs = batch.column(2)[i].as_py()
+                # Rows may share an id; a run that is none of this text's is another's.
+                runs = [r for r in batch.column(2)[i].as_py() if r["last"] + WINDOW <= len(hashes)]
                 yield pa.RecordBatch.from_arrays(
                     [
                         _signed(anchors[[r["first"] for r in runs]]), pa.array([doc_id] * len(runs), pa.int64()),
