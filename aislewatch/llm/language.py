@@ -90,7 +90,7 @@ def bit_classifiers(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     weights = []
     for bit in code.T if len(languages) > 1 else []:
         weights.append(np.log(rates[bit > 0].mean(axis=0) / rates[bit < 0].mean(axis=0)))
-    return languages, np.array(weights, np.float32).reshape(len(weights), -1)
+    return languages, np.array(weights, np.float32).reshape(len(weights), 1 << SLOT_BITS)
 
 
 def predict_language(docs: DataFrame, languages: list[str], weights: np.ndarray, keep: dict[str, Column]) -> DataFrame:
