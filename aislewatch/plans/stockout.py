@@ -58,7 +58,9 @@ def with_errors(scaled: DataFrame, models: dict[int, AE.Autoencoder], keep: list
     return e1.join(e0, "obs_id")
 
 
-def stockout_reconstruction_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+def stockout_reconstruction_flags(
+    spark: SparkSession, base_dir: str, threshold_1: float = THRESHOLD_1, threshold_0: float = THRESHOLD_0
+) -> DataFrame:
     """Reconstruction errors under the out-of-stock and in-stock models, flags and the pseudo-label.
 
     Both models and the quantile transform are saved together.
@@ -73,9 +75,9 @@ def stockout_reconstruction_flags(spark: SparkSession, base_dir: str) -> DataFra
     out = with_errors(scaled, models, ["obs_id"])
     return out.select(
         "obs_id", "err_1", "err_0",
-        F.when(F.col("err_1") > THRESHOLD_1, 1).otherwise(0).alias("anom_1"),
-        F.when(F.col("err_0") > THRESHOLD_0, 1).otherwise(0).alias("anom_0"),
-        F.when(F.col("err_1") > THRESHOLD_1, 1).otherwise(0).alias("sudo_target"),
+        F.when(F.col("err_1") > threshold_1, 1).otherwise(0).alias("anom_1"),
+        F.when(F.col("err_0") > threshold_0, 1).otherwise(0).alias("anom_0"),
+        F.when(F.col("err_1") > threshold_1, 1).otherwise(0).alias("sudo_target"),
     )
 
 

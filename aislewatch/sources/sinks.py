@@ -29,20 +29,6 @@ def filesystem(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath
 
 
-def source_fingerprint(spark: SparkSession, path: str) -> str:
-    """A short name for the current contents of an input path: its path, total size and
-    newest modification time (a rewritten input gets a new fingerprint)."""
-    import hashlib
-
-    fs, hpath = filesystem(spark, path)
-    summary = fs.getContentSummary(hpath)
-    newest = 0
-    for status in fs.listStatus(hpath):
-        newest = max(newest, status.getModificationTime())
-    key = f"{hpath.toUri().toString()}|{summary.getLength()}|{newest}"
-    return hashlib.sha1(key.encode()).hexdigest()[:12]
-
-
 def _new_version() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"

@@ -3,12 +3,11 @@
 Each job reads its table as a file stream in any order, aggregates per day and key in update
 mode, and upserts the changed keys into a results table from ``foreachBatch``. Update mode
 emits the full current value of a key, so an upsert replayed after a failure writes the same
-value again: together with the stream checkpoint on shared storage, a restart neither loses
-nor double-counts rows.
+value again. The stream's progress is kept beside the results table, so a restart, also in a new
+session, goes on where the last run stopped and neither loses nor double-counts rows.
 
-Repeated order lines are dropped with streaming deduplication on the line id. The event-time
-watermark bounds how long ids are remembered; rows later than ``max_lateness`` behind the
-newest date seen would be ignored, so it is set well beyond the lateness the data can have.
+Repeated order lines are dropped by their line id, whenever they arrive. The job remembers all ids:
+a bound on lateness would lose valid lines as soon as one line carries a date far in the future.
 """
 
 from __future__ import annotations
@@ -38,7 +37,7 @@ def upsert(batch: DataFrame, table: str, keys: Sequence[str]) -> None:
     else:
         current = spark.read.parquet(current_path)
         merged = null_safe_join(current, batch.select(*keys).distinct(), keys, how="left_anti").unionByName(batch)
-    sinks.replace_table(merged.coalesce(1), table)
+    sinks.replace_table(merged, table)
 
 
 def run_daily_counter(
@@ -48,12 +47,12 @@ def run_daily_counter(
     name: str,
     prepare,
     keys: Sequence[str],
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
 ) -> DataFrame:
     """Run a counting stream to the end of its available input and return the results table."""
     suffix = _suffix(source)
     table = runtime.table_path(spark, f"{name}_{suffix}")
-    checkpoint = f"{runtime.checkpoint_dir(spark).rstrip('/')}/streams/{name}_{suffix}"
+    progress = f"{table}/_progress"
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     fs, hpath = sinks.filesystem(spark, source)
     if fs.exists(hpath) and not fs.getFileStatus(hpath).isDirectory():
@@ -72,7 +71,7 @@ def run_daily_counter(
 
     query = (
         counts.writeStream.outputMode("update")
-        .option("checkpointLocation", checkpoint)
+        .option("checkpointLocation", progress)
         .foreachBatch(write_batch)
         .trigger(availableNow=True)
         .start()
@@ -88,11 +87,9 @@ def prepare_empty(spark: SparkSession, counts: DataFrame) -> DataFrame:
     return spark.createDataFrame([], counts.schema)
 
 
-def shortfall_counts(lines: DataFrame, max_lateness: str = "3650 days") -> DataFrame:
+def shortfall_counts(lines: DataFrame) -> DataFrame:
     """Distinct lines and short lines per attempt date and exact merchandise group."""
-    dated = lines.withColumn("__event", F.col("local_attempted_d").cast("timestamp"))
-    unique = dated.withWatermark("__event", max_lateness).dropDuplicates(["order_line_id", "__event"])
-    agg = unique.groupBy("__event", "local_attempted_d", "mdse_grp_n").agg(
+    agg = lines.dropDuplicates(["order_line_id"]).groupBy("local_attempted_d", "mdse_grp_n").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum(F.when(F.col("inf_q") > 0, 1).otherwise(0)).alias("short_lines"),
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-from conftest import duckdb_frame
+from table_checks import duckdb_frame
 
 from aislewatch import runtime
 from aislewatch.models import autoencoder as AE

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
-from conftest import assert_matches_sql, duckdb_frame
+from table_checks import assert_matches_sql, duckdb_frame
 from pyspark.sql import functions as F
 
 from aislewatch.operators import sampling

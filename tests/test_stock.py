@@ -7,7 +7,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pytest
-from conftest import assert_matches_sql, duckdb_frame
+from table_checks import assert_matches_sql, duckdb_frame
 from pyspark.sql import functions as F
 
 from aislewatch.functions.columns import inverse_normal

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from conftest import assert_matches_sql
+from table_checks import assert_matches_sql
 
 from aislewatch.streaming import daily
 
@@ -37,3 +37,29 @@ def test_stream_picks_up_new_files_once(spark, sf001, tmp_path):
     assert second["lines"].sum() == len(full)
     assert first["lines"].sum() <= second["lines"].sum()
     assert isinstance(second, pd.DataFrame)
+
+
+def test_stream_resumes_with_other_checkpoints_and_keeps_lines_after_future_dates(spark, sf001, tmp_path):
+    """The next run has a checkpoint folder of its own, as a new session does, and a line dated 2066 came first."""
+    import datetime
+
+    import pyarrow.parquet as pq
+
+    folder = tmp_path / "tables" / "order_lines.parquet"
+    folder.mkdir(parents=True)
+    table = pq.read_table(os.path.join(sf001, "order_lines.parquet"))
+    dates = table["local_attempted_d"].to_pylist()
+    dates[0] = datetime.date(2066, 1, 1)
+    table = table.set_column(table.schema.get_field_index("local_attempted_d"), "local_attempted_d", [dates])
+    table = table.cast(pq.read_schema(os.path.join(sf001, "order_lines.parquet")))
+    third = table.num_rows // 3
+    before = spark.sparkContext.getCheckpointDir()
+    try:
+        for i in range(3):
+            spark.sparkContext.setCheckpointDir(str(tmp_path / f"checkpoints{i}"))
+            pq.write_table(table.slice(i * third, third if i < 2 else None), folder / f"part-{i}.parquet")
+            out = daily.shortfall_daily_stream(spark, str(tmp_path / "tables"))
+        assert out.agg({"lines": "sum"}).first()[0] == len(set(table["order_line_id"].to_pylist()))
+    finally:
+        if before:
+            spark.sparkContext.setCheckpointDir(before)
