@@ -33,10 +33,6 @@ def volume_decimal(d: str | Column, h: str | Column, w: str | Column) -> Column:
     return cubic.try_cast("decimal(10,3)")
 
 
-def safe_div(a: str | Column, b: str | Column) -> Column:
-    return F.try_divide(col(a), col(b))
-
-
 def cut_edges(c: str | Column, edges: Sequence[float]) -> Column:
     """Right-closed bins numbered from 0 with the lowest edge included; null outside or null input."""
     x = col(c)
@@ -46,16 +42,6 @@ def cut_edges(c: str | Column, edges: Sequence[float]) -> Column:
     return expr.cast("int")
 
 
-def cut_edges_label(c: str | Column, edges: Sequence[float]) -> Column:
-    """Interval label of :func:`cut_edges`, such as ``(6.0, 10.0]``; the first bin is closed."""
-    idx = cut_edges(c, edges)
-    labels = [
-        f"[{float(lo)}, {float(hi)}]" if i == 0 else f"({float(lo)}, {float(hi)}]"
-        for i, (lo, hi) in enumerate(zip(edges[:-1], edges[1:]))
-    ]
-    return F.element_at(F.array(*[F.lit(s) for s in labels]), idx + 1)
-
-
 def threshold_flag(c: str | Column, op: str, t: float, absolute: bool = False) -> Column:
     """0/1 flag of ``c <op> t`` (``abs(c)`` with ``absolute``); a null input gives 0."""
     x = F.abs(col(c)) if absolute else col(c)
@@ -114,21 +100,6 @@ def round_score(c: str | Column, digits: int = 6) -> Column:
     return F.bround(col(c), digits)
 
 
-def log_rate(c: str | Column) -> Column:
-    """Natural log of a positive rate; null at or below 0."""
-    x = col(c)
-    return F.when(x > 0, F.log(x))
-
-
-def hour_of(ts: str | Column) -> Column:
-    return F.hour(col(ts))
-
-
-def nan_to_null(c: str | Column) -> Column:
-    x = col(c)
-    return F.when(~F.isnan(x), x)
-
-
 # Coefficients of Wichura's AS241 rational approximation of the standard normal quantile,
 # accurate to about 1e-16 (Applied Statistics 37, 1988).
 _AS241_A = (3.3871328727963666080e0, 1.3314166789178437745e2, 1.9715909503065514427e3,

@@ -1,4 +1,4 @@
-"""Relational steps: projections, null handling, dedup, joins of group statistics."""
+"""Relational steps: one row per key, and joins in which null keys match."""
 
 from __future__ import annotations
 
@@ -8,43 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def select_features(df: DataFrame, include: Sequence[str], exclude: Sequence[str] = ()) -> DataFrame:
-    """Ordered projection of ``include`` minus ``exclude``; unknown exclusions are ignored."""
-    drop = set(exclude)
-    return df.select(*[c for c in include if c not in drop])
-
-
-def rename_columns(df: DataFrame, strip: str | None = None, prefix: str | None = None) -> DataFrame:
-    """Strip a qualifier such as ``s.`` from column names, or add a prefix such as ``feature_``."""
-    names = df.columns
-    if strip:
-        names = [n[len(strip):] if n.startswith(strip) else n for n in names]
-    if prefix:
-        names = [prefix + n for n in names]
-    return df.toDF(*names)
-
-
-def fill_and_cast(df: DataFrame, cols: Sequence[str], value: float = 0.0) -> DataFrame:
-    """Cast ``cols`` to double and replace nulls (and NaN) by ``value`` in one projection."""
-    fixed = {
-        c: F.coalesce(F.nanvl(F.col(c).cast("double"), F.lit(None).cast("double")), F.lit(float(value)))
-        for c in cols
-    }
-    return df.withColumns(fixed)
-
-
-def drop_nulls(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Drop rows with a null or NaN in any of ``cols`` (all columns when None)."""
-    cols = list(cols) if cols is not None else df.columns
-    cond = None
-    for c in cols:
-        ok = F.col(c).isNotNull()
-        if dict(df.dtypes)[c] in ("double", "float"):
-            ok = ok & ~F.isnan(F.col(c))
-        cond = ok if cond is None else cond & ok
-    return df.where(cond) if cond is not None else df
-
-
 def dedup_by_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
     """One row per key: the first under ``order_by``.
 
@@ -69,22 +32,3 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     cond = [left[k].eqNullSafe(renamed[f"__k_{i}"]) for i, k in enumerate(keys)]
     out = left.join(renamed, on=cond, how=how)
     return out.drop(*[f"__k_{i}" for i in range(len(keys))])
-
-
-def group_stat_join(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
-    """Attach per-group aggregates to each row.
-
-    The aggregate is computed with partial (map-side) aggregation, so only one small row per
-    group and partition crosses the shuffle, and is joined back instead of running a window
-    over the whole row, which would move every row and put a hot group in one task.
-    """
-    stats = df.groupBy(*keys).agg(*aggs)
-    return null_safe_join(df, stats, keys)
-
-
-def union_all(*dfs: DataFrame) -> DataFrame:
-    """Append by column name, keeping duplicates; a column missing from one input is null there."""
-    out = dfs[0]
-    for d in dfs[1:]:
-        out = out.unionByName(d, allowMissingColumns=True)
-    return out

@@ -1,4 +1,4 @@
-"""Declared schemas of the four retail tables, and a reader that refuses files that differ.
+"""Declared schemas of the five retail tables, and a reader that refuses files that differ.
 
 Every job reads its input through :func:`read_table`, so a file with a renamed, missing or
 retyped column fails before a single row is processed, and nothing downstream is written.
@@ -40,6 +40,9 @@ SHELF_PLACEMENTS = _schema(
     ("position_depth_facing", D), ("Position_max_per_facings", D), ("position_capacity", D),
 )
 
+# Last week's snapshot: the id, date and text columns, and the measure.
+PRIOR_PLACEMENTS = T.StructType(SHELF_PLACEMENTS.fields[:19])
+
 # Columns of the risk job's input: one row per planogram, item and anomaly flag.
 ITEM_FLAGS = _schema(
     ("planogram_id", S), ("dpci", S), ("dept_cls", S), ("mdse_dept_ref_i", S),
@@ -86,6 +89,7 @@ STOCK_OBSERVATIONS = _schema(
 
 DECLARED = {
     "shelf_placements": SHELF_PLACEMENTS,
+    "prior_placements": PRIOR_PLACEMENTS,
     "item_flags": ITEM_FLAGS,
     "order_lines": ORDER_LINES,
     "stock_observations": STOCK_OBSERVATIONS,

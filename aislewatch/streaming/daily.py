@@ -141,3 +141,27 @@ SELECT obs_d, co_loc_ref_i, CAST(count(*) AS BIGINT) AS observations,
        sum(CASE WHEN target = 1 THEN 1 ELSE 0 END) / count(*) AS stockout_rate
 FROM stock_observations GROUP BY obs_d, co_loc_ref_i
 """
+
+
+def store_rate_trend(daily: DataFrame) -> DataFrame:
+    """Per store: days, totals, and the least-squares slope of the daily stock-out rate per calendar day."""
+    day = F.datediff("obs_d", F.lit("2000-01-01")).cast("double")
+    slope = F.regr_slope("stockout_rate", day)
+    return daily.groupBy("co_loc_ref_i").agg(
+        F.count(F.lit(1)).alias("days"), F.sum("observations").alias("observations"), F.sum("stockouts").alias("stockouts"),
+        F.when(F.count(F.lit(1)) > 1, F.when(F.abs(slope) < 1e-12, 0.0).otherwise(slope)).alias("slope"),
+    )
+
+
+def stockout_store_rate_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Bring the daily stock-out counters up to date and fit each store's trend to them."""
+    return store_rate_trend(stockout_daily_stream(spark, base_dir))
+
+
+STOCKOUT_STORE_RATE_TREND_SQL = """
+WITH d AS (SELECT co_loc_ref_i, obs_d, count(*) AS n, count(*) FILTER (target = 1) AS s FROM stock_observations GROUP BY ALL),
+t AS (SELECT co_loc_ref_i, count(*) AS days, CAST(sum(n) AS BIGINT) AS observations, CAST(sum(s) AS BIGINT) AS stockouts,
+        regr_slope(s / n, date_diff('day', DATE '2000-01-01', obs_d)) AS slope FROM d GROUP BY 1)
+SELECT co_loc_ref_i, days, observations, stockouts,
+  CASE WHEN days = 1 THEN NULL WHEN abs(slope) < 1e-12 THEN 0 ELSE slope END AS slope FROM t
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import os
 
-TABLES = ("shelf_placements", "item_flags", "order_lines", "stock_observations")
+TABLES = ("shelf_placements", "prior_placements", "item_flags", "order_lines", "stock_observations")
 
 
 def duckdb_frame(sql: str, base_dir: str):
