@@ -39,3 +39,11 @@ def hash_sample(df: DataFrame, key: Column, rows: int) -> DataFrame:
     if share >= 1:
         return df
     return df.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 40)) < int(share * (1 << 40)))
+
+
+def broadcast_if_small(ids: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """Mark a narrow table of ids for broadcast if it has at most ``rows`` rows; a larger one is shuffled.
+
+    Adaptive execution would find out too, but only after it has shuffled the texts on the other side.
+    """
+    return F.broadcast(ids) if ids.count() <= rows else ids
