@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from table_checks import duckdb_frame
 
 from aislewatch import runtime
@@ -147,6 +148,18 @@ def test_embedding_query_codes(spark, sf001):
     assert out[["feature_0", "feature_1", "feature_2"]].notna().all().all()
 
 
+def test_segmented_model_scores_from_what_it_saved(spark, sf001):
+    july = shortfall.july_features(spark, sf001)
+    out = segments.segmented_shortfall_model(spark, sf001).toPandas()
+    assert sorted(out.order_line_id) == sorted(r[0] for r in july.select("order_line_id").collect())
+    assert out.segment.between(0, 3).all() and out.probability.between(0, 1).all()
+    # Another label must not change a prediction.
+    changed = july.withColumn("inf_flag", 1 - F.col("inf_flag"))
+    again = segments.score_segmented_model(changed, runtime.table_path(spark, "segmented_shortfall")).toPandas()
+    order = ["order_line_id", "probability"]
+    assert np.array_equal(out.sort_values(order).to_numpy(), again.sort_values(order).to_numpy())
+
+
 def test_boosted_classifier_beats_chance(spark, sf01):
     out = shortfall_models.shortfall_boosted_classifier(spark, sf01).toPandas()
     july = shortfall.july_features(spark, sf01).select("order_line_id", "inf_flag").toPandas()

@@ -14,6 +14,11 @@ def test_peer_features_match_sql(spark, sf01):
     assert_matches_sql(P.placement_peer_features(spark, sf01), P.PLACEMENT_PEER_FEATURES_SQL, sf01)
 
 
+def test_peer_levels_read_the_stored_rows_a_few_times_each(spark, sf001):
+    wide = P.peer_rows(spark, sf001)
+    assert wide._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") <= 16
+
+
 def test_dedup_matches_sql(spark, sf01):
     assert_matches_sql(P.placement_dedup(spark, sf01), P.PLACEMENT_DEDUP_SQL, sf01)
 
