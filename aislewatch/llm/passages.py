@@ -23,7 +23,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..runtime import cut_lineage, ship_package
@@ -76,75 +76,99 @@ def _document_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             yield pa.RecordBatch.from_arrays([_signed(anchors[new]), pa.array(ids[part.first + row[new]])], names=["anchor", "doc_id"])
 
 
-def _candidate_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Windows with a recurring anchor, and the words just before and after them."""
-    for batch in batches:
-        for i, doc_id in enumerate(batch.column(0).to_pylist()):
-            for part in text_slices(batch.column(1).slice(i, 1)):
-                hashes = word_hashes(part.data, find_words(part.data, part.bounds))
-                recurring = np.array(batch.column(2)[i].as_py(), np.int64).view(np.uint64)
-                at = np.flatnonzero(np.isin(window_anchors(hashes), recurring))
-                # A text's edge counts as a word of its own, which no real word's hash equals.
-                edged = np.concatenate([np.zeros(1, np.uint64), hashes, np.zeros(1, np.uint64)])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        _signed(ngram_hashes(hashes, WINDOW)[at]), pa.array(np.full(len(at), doc_id, np.int64)),
-                        pa.array(at.astype(np.int32)), _signed(edged[at]), _signed(edged[at + WINDOW + 1]),
-                    ],
-                    names=["window", "doc_id", "at", "before", "after"],
-                )
-
-
-def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hashes_by_row(texts: pa.ChunkedArray) -> list[np.ndarray]:
+    """The word hashes of each text."""
+    out: list[np.ndarray] = []
+    for part in text_slices(texts):
+        words = find_words(part.data, part.bounds)
+        out += np.split(word_hashes(part.data, words), words.rows[1:-1])
+    return out
+
+
+def _with_own_rows(docs: pa.Table, others: pa.Table, key: str) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each document that has rows in ``others``: its id, its word hashes, and which rows those are."""
+    keys = others[key].to_numpy()
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    for doc_id, hashes in zip(docs["doc_id"].to_pylist(), _hashes_by_row(docs["text"])):
+        if doc_id is not None:
+            own = order[np.searchsorted(keys, doc_id) : np.searchsorted(keys, doc_id, side="right")]
+            if len(own):
+                yield doc_id, hashes, own
+
+
+def _candidate_windows(docs: pa.Table, anchors: pa.Table) -> pa.Table:
+    """Windows with a recurring anchor, and the word just after them."""
+    recurring = anchors["anchor"].to_numpy().view(np.uint64)
+    none = np.zeros(0, np.uint64)
+    windows, ids, places, after = [none], [none.view(np.int64)], [none.view(np.int64)], [none]
+    for doc_id, hashes, own in _with_own_rows(docs, anchors, "doc_id"):
+        at = np.flatnonzero(np.isin(window_anchors(hashes), recurring[own]))
+        windows.append(ngram_hashes(hashes, WINDOW)[at])
+        ids.append(np.full(len(at), doc_id, np.int64))
+        places.append(at)
+        # A text's end counts as a word of its own, which no real word's hash equals.
+        after.append(np.append(hashes, np.uint64(0))[at + WINDOW])
+    return pa.table(
+        {
+            "window": _signed(np.concatenate(windows)), "doc_id": pa.array(np.concatenate(ids)),
+            "at": pa.array(np.concatenate(places).astype(np.int32)), "after": _signed(np.concatenate(after)),
+        }
+    )
+
+
+def _phrases(docs: pa.Table, runs: pa.Table) -> pa.Table:
     """The words of each phrase, from the first document that has it."""
-    for batch in batches:
-        for i, doc_id in enumerate(batch.column(0).to_pylist()):
-            for part in text_slices(batch.column(1).slice(i, 1)):
-                hashes = word_hashes(part.data, find_words(part.data, part.bounds))
-                anchors = window_anchors(hashes)
-                # Rows may share an id; a run that is none of this text's is another's.
-                runs = [r for r in batch.column(2)[i].as_py() if r["last"] + WINDOW <= len(hashes)]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        _signed(anchors[[r["first"] for r in runs]]), pa.array([doc_id] * len(runs), pa.int64()),
-                        pa.array([hashes[r["first"] : r["last"] + WINDOW].tobytes() for r in runs], pa.binary()),
-                    ],
-                    names=["anchor", "owner", "words"],
-                )
-
-
-def repeated_phrases(docs: DataFrame, anchors: DataFrame) -> DataFrame:
+    first, last = runs["first"].to_numpy(), runs["last"].to_numpy()
+    anchors, owners, words = [np.zeros(0, np.uint64)], [], []
+    for doc_id, hashes, own in _with_own_rows(docs, runs, "owner"):
+        # Rows may share an id; a run that is none of this text's is another's.
+        own = own[last[own] + WINDOW <= len(hashes)]
+        anchors.append(window_anchors(hashes)[first[own]])
+        owners += [doc_id] * len(own)
+        words += [hashes[first[k] : last[k] + WINDOW].tobytes() for k in own]
+    return pa.table(
+        {"anchor": _signed(np.concatenate(anchors)), "owner": pa.array(owners, pa.int64()), "words": pa.array(words, pa.binary())}
+    )
+
+
+def _shard(doc_id: str, shards: int) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(shards))
+
+
+def repeated_phrases(docs: DataFrame, anchors: DataFrame, shards: int) -> DataFrame:
     """Phrases of 50 words and more that several documents have: ``anchor``, ``owner`` (the first of
-    them) and ``words`` (their hashes). ``anchors`` holds the recurring anchors of each document."""
-    own = anchors.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors")).withColumnRenamed("doc_id", "_id")
-    windows = docs.join(own, docs["doc_id"] == own["_id"]).select("doc_id", "text", "anchors").mapInArrow(
-        _candidate_windows, "window long, doc_id long, at int, before long, after long"
+    them) and ``words`` (their hashes). ``anchors`` holds the recurring anchors of each document.
+
+    Both tables have a ``shard``, one of ``shards`` by ``doc_id``. Every step groups the documents by it, so that
+    their texts are shuffled once.
+    """
+    windows = docs.groupBy("shard").cogroup(anchors.groupBy("shard")).applyInArrow(
+        _candidate_windows, "window long, doc_id long, at int, after long"
     )
     confirmed = (
         windows.groupBy("window")
         .agg(
             F.min(F.struct("doc_id", "at")).alias("first"),
             F.max("doc_id").alias("last_doc"),
-            (F.min("before") == F.max("before")).alias("one_before"),
+            F.count("*").alias("times"),
             (F.min("after") == F.max("after")).alias("one_after"),
         )
         .where("first.doc_id < last_doc")
-        .select(F.col("first.doc_id").alias("owner"), F.col("first.at").alias("at"), "one_before", "one_after")
+        .select(F.col("first.doc_id").alias("owner"), F.col("first.at").alias("at"), "times", "one_after")
     )
     along = Window.partitionBy("owner").orderBy("at")
-    follows = (F.lag("at").over(along) == F.col("at") - 1) & F.lag("one_after").over(along) & F.col("one_before")
+    # If one word follows a window everywhere, and the next window is no more frequent, they always go together.
+    follows = (F.lag("at").over(along) == F.col("at") - 1) & F.lag("one_after").over(along) & (F.lag("times").over(along) == F.col("times"))
     runs = (
         confirmed.withColumn("starts", (~F.coalesce(follows, F.lit(False))).cast("int"))
         .withColumn("run", F.sum("starts").over(along))
         .groupBy("owner", "run")
         .agg(F.min("at").alias("first"), F.max("at").alias("last"))
-        .groupBy("owner")
-        .agg(F.collect_list(F.struct("first", "last")).alias("runs"))
+        .select("owner", "first", "last")
     )
-    return (
-        docs.join(runs, docs["doc_id"] == runs["owner"])
-        .select("doc_id", "text", "runs")
-        .mapInArrow(_phrases, "anchor long, owner long, words binary")
+    return docs.groupBy("shard").cogroup(runs.withColumn("shard", _shard("owner", shards)).groupBy("shard")).applyInArrow(
+        _phrases, "anchor long, owner long, words binary"
     )
 
 
@@ -163,10 +187,7 @@ def _remove_repeats(docs: pa.Table, phrases: pa.Table) -> pa.Table:
     ids, texts = docs["doc_id"].to_pylist(), docs["text"].to_pylist()
     owners = phrases["owner"].to_numpy()
     words = [np.frombuffer(w, np.uint64) for w in phrases["words"].to_pylist()]
-    hashes: list[np.ndarray] = []
-    for part in text_slices(docs["text"]):
-        found = find_words(part.data, part.bounds)
-        hashes += np.split(word_hashes(part.data, found), found.rows[1:-1])
+    hashes = _hashes_by_row(docs["text"])
     covered = [np.zeros(len(h) + 1, np.int32) for h in hashes]
     group = np.cumsum([len(w) for w in words]) // AUTOMATON_WORDS if words else np.zeros(0, int)
     for g in np.unique(group):
@@ -177,7 +198,7 @@ def _remove_repeats(docs: pa.Table, phrases: pa.Table) -> pa.Table:
             automaton.add_word(_symbols(words[k], vocabulary), int(k))
         automaton.make_automaton()
         for doc_id, own, marks in zip(ids, hashes, covered):
-            if len(own) >= WINDOW:
+            if len(own) >= WINDOW and doc_id is not None:
                 for end, k in automaton.iter(_symbols(own, vocabulary)):
                     if owners[k] < doc_id:
                         marks[end + 1 - len(words[k])] += 1
@@ -201,25 +222,21 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     Windows are judged on the input, not on what is left of earlier documents. Texts that are null
     or under 50 words lose nothing; null gives an empty text. Rows that share a ``doc_id`` do not
-    take from each other. An empty table gives an empty result.
+    take from each other, and rows without an id neither give nor lose any. An empty table gives an
+    empty result.
     """
     ship_package(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
-    every = cut_lineage(docs.mapInArrow(_document_anchors, "anchor long, doc_id long"))
+    every = cut_lineage(docs.where("doc_id is not null").mapInArrow(_document_anchors, "anchor long, doc_id long"))
     recurring = every.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b").select("anchor")
     anchors = cut_lineage(every.join(recurring, "anchor").distinct())
-    phrases = repeated_phrases(docs, anchors)
     shards = max(docs.count() // SHARD_DOCUMENTS, 1)
-
-    def sharded(df: DataFrame) -> DataFrame:
-        return df.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards)))
-
-    wanted = sharded(anchors).select("anchor", "shard").distinct()
-    return (
-        sharded(docs)
-        .groupBy("shard")
-        .cogroup(phrases.join(wanted, "anchor").select("shard", "owner", "words").groupBy("shard"))
-        .applyInArrow(_remove_repeats, "doc_id long, n_words long, n_removed long, text string")
+    docs, anchors = (df.withColumn("shard", _shard("doc_id", shards)) for df in (docs, anchors))
+    # A phrase is sought where a later document than its owner has its anchor.
+    wanted = anchors.groupBy("anchor", "shard").agg(F.max("doc_id").alias("last_doc"))
+    phrases = repeated_phrases(docs, anchors, shards).join(wanted, "anchor").where("owner < last_doc").select("shard", "owner", "words")
+    return docs.groupBy("shard").cogroup(phrases.groupBy("shard")).applyInArrow(
+        _remove_repeats, "doc_id long, n_words long, n_removed long, text string"
     )
 
 
