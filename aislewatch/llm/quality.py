@@ -3,7 +3,8 @@
 Two generative models of hashed n-grams are compared: one of the raw corpus, counted over all its
 documents, and one of the target, the labelled documents of good quality that are not toxic.
 N-grams are the words themselves and the last three bytes of words, which tell markup, shouting
-and symbol noise. A document's log weight is the sum of its n-grams' log ratios. Documents are
+and symbol noise. A passage's log weight is the sum of its n-grams' log ratios, and a document's is
+that of its worst passage, so a long clean text does not outvote a toxic part. Documents are
 drawn without replacement by the Gumbel top-k rule: each weight gets random noise, and the k
 highest stay, where k is the number of documents whose weight reaches ``LEAST_WEIGHT``.
 """
@@ -25,8 +26,11 @@ from .words import find_words, mixed, text_slices, word_hashes
 SLOT_BITS = 18
 #: About so many labelled documents at most, drawn by hash, fit the target model.
 LABELLED_ROWS = 100_000
-#: Added to counts, so that an n-gram without evidence has ratio 1.
-PRIOR = 0.5
+#: Added to counts, so that an n-gram without evidence has ratio 1. Long texts have many rare words:
+#: with less, those seen only once or twice would decide their worst passage.
+PRIOR = 1.0
+#: Words of a passage; a shorter text is one passage.
+PASSAGE_WORDS = 100
 #: The target is a part of the raw text, so an n-gram cannot be much likelier there.
 MOST_GAIN = 0.05
 LEAST_WEIGHT = -1.0
@@ -93,6 +97,16 @@ def ngram_log_ratios(docs: DataFrame, labels: DataFrame) -> np.ndarray:
     return np.minimum(np.log((target + PRIOR) / (expected + PRIOR)), MOST_GAIN).astype(np.float32)
 
 
+def _worst_passages(weights: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Least sum over ``PASSAGE_WORDS`` consecutive words of each text, given where texts start and end."""
+    sums = np.concatenate([[0.0], np.cumsum(weights)])
+    first, text_end = np.arange(len(weights)), np.repeat(ends, ends - starts)
+    passages = sums[np.minimum(first + PASSAGE_WORDS, text_end)] - sums[:-1]
+    whole = first + PASSAGE_WORDS <= text_end
+    whole[starts] = True
+    return np.minimum.reduceat(np.where(whole, passages, np.inf), starts)
+
+
 def importance_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
     """``doc_id``, ``n_words`` and ``log_weight`` of every document."""
     ship_package(docs.sparkSession)
@@ -100,12 +114,15 @@ def importance_weights(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums, words = np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
+            worst, words = np.zeros(batch.num_rows), np.zeros(batch.num_rows, np.int64)
             for slots, rows in _slots(batch.column(1)):
-                first, last = rows[0], rows[-1] + 1
-                sums[first:last] += np.bincount(rows - first, shared.value[slots], last - first)
-                words[first:last] += np.bincount(rows - first, minlength=last - first) // 2
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words), pa.array(sums)], names=["doc_id", "n_words", "log_weight"])
+                rows = rows[: len(rows) // 2]
+                starts = np.flatnonzero(np.diff(rows, prepend=-1))
+                ends = np.append(starts[1:], len(rows))
+                ratios = shared.value[slots].reshape(2, -1).sum(axis=0, dtype=np.float64)
+                worst[rows[starts]] = _worst_passages(ratios, starts, ends)
+                words[rows[starts]] = ends - starts
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words), pa.array(worst)], names=["doc_id", "n_words", "log_weight"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(weigh, "doc_id long, n_words long, log_weight double")
 
