@@ -2,8 +2,8 @@
 
 Spark partitions and shuffles the rows (``applyInPandas`` / ``cogroup``); these functions only
 see one group's small matrix. Each model has a ``fit`` that returns plain arrays and a
-``score`` that applies them, so a group too large for one task can be fitted on a bounded
-sample and scored in slices.
+``score`` that applies them. The detectors can also be fitted through functions that read the rows
+elsewhere, for a group too large for one task.
 
 Isolation forest: Liu, Ting and Zhou (2008). One-class SVM: Schoelkopf et al. (2001), solved by
 SMO with maximal-violating-pair selection as in Chang and Lin (2011). Boosting: second-order
@@ -12,7 +12,9 @@ logistic boosting with histogram splits, as in Chen and Guestrin (2016).
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Callable
 
 import numpy as np
 
@@ -37,8 +39,12 @@ def pca_fit(Z: np.ndarray, variance: float = 0.97) -> tuple[np.ndarray, np.ndarr
     n, d = Z.shape
     if n < 2:
         return np.eye(d), np.zeros(d), 1
-    cov = np.cov(Z, rowvar=False, bias=False)
-    cov = np.atleast_2d(cov)
+    return pca_of_covariance(np.atleast_2d(np.cov(Z, rowvar=False, bias=False)), variance)
+
+
+def pca_of_covariance(cov: np.ndarray, variance: float = 0.97) -> tuple[np.ndarray, np.ndarray, int]:
+    """``pca_fit`` given the covariances of the columns."""
+    d = len(cov)
     vals, vecs = np.linalg.eigh(cov)
     order = np.argsort(vals)[::-1]
     vals, vecs = np.clip(vals[order], 0.0, None), vecs[:, order]
@@ -69,14 +75,21 @@ def _c(n: np.ndarray | float) -> np.ndarray:
 
 def iforest_fit(X: np.ndarray, n_trees: int = 100, max_samples: int = 256, bootstrap: bool = True,
                 seed: int = 42) -> dict:
+    """An isolation forest on the rows of ``X``."""
+    return iforest_fit_drawn(X.__getitem__, len(X), n_trees, max_samples, bootstrap, seed)
+
+
+def iforest_fit_drawn(take: Callable[[np.ndarray], np.ndarray], n: int, n_trees: int = 100, max_samples: int = 256,
+                      bootstrap: bool = True, seed: int = 42) -> dict:
     """Grow ``n_trees`` isolation trees, all trees one level at a time.
 
+    ``take`` returns the rows of given numbers below ``n``; only the trees' samples are asked for.
+
     Trees are stored as flat node arrays (feature, threshold, sample count); the node of tree
     ``t`` at depth ``l`` and position ``p`` has id ``t * width + 2**l - 1 + p``. Each level
     works only on the nodes that hold sample points.
     """
     rng = np.random.default_rng(seed)
-    n, d = X.shape
     psi = min(max_samples, n)
     depth_limit = max(1, math.ceil(math.log2(max(psi, 2))))
     width = 2 ** (depth_limit + 1) - 1
@@ -88,9 +101,9 @@ def iforest_fit(X: np.ndarray, n_trees: int = 100, max_samples: int = 256, boots
     thr = np.zeros(n_trees * width)
     size = np.zeros(n_trees * width)
     tree_ids = np.repeat(np.arange(n_trees), psi)
-    pts = samples.reshape(-1)
-    pos = np.zeros(pts.size, dtype=np.int64)
-    active = np.ones(pts.size, dtype=bool)
+    points = take(samples.reshape(-1))
+    pos = np.zeros(len(points), dtype=np.int64)
+    active = np.ones(len(points), dtype=bool)
     for level in range(depth_limit + 1):
         act = np.flatnonzero(active)
         if act.size == 0:
@@ -106,14 +119,14 @@ def iforest_fit(X: np.ndarray, n_trees: int = 100, max_samples: int = 256, boots
         size[uniq] = cnt
         if level == depth_limit:
             break
-        vals = X[pts[act]]
+        vals = points[act]
         lo = np.minimum.reduceat(vals[order], starts, axis=0)
         hi = np.maximum.reduceat(vals[order], starts, axis=0)
         m = uniq.size
         splittable = (hi > lo) & (cnt[:, None] > 1)
         can = splittable.any(axis=1)
         # A random feature among those that vary within the node, and a uniform threshold.
-        pick = np.where(splittable, rng.random((m, d)), -1.0).argmax(axis=1)
+        pick = np.where(splittable, rng.random(splittable.shape), -1.0).argmax(axis=1)
         rows = np.arange(m)
         cut = lo[rows, pick] + rng.random(m) * (hi[rows, pick] - lo[rows, pick])
         feat[uniq[can]] = pick[can]
@@ -172,14 +185,59 @@ def ocsvm_fit(X: np.ndarray, nu: float = 0.25, gamma: float = 0.5, tol: float =
     """
     n = X.shape[0]
     K = rbf_kernel(X, X, gamma)
+    a = _first_multipliers(np.arange(n), nu)
+    G = K @ a
+    _solve_pairs(K, a, G, tol, max_iter)
+    sv = a > 1e-12
+    return {"sv": X[sv], "alpha": a[sv], "rho": _ocsvm_offset(a, G), "gamma": gamma}
+
+
+def ocsvm_fit_in_passes(take: Callable[[np.ndarray], np.ndarray], products: Callable[[np.ndarray, np.ndarray], np.ndarray],
+                        order: np.ndarray, nu: float = 0.25, gamma: float = 0.5, tol: float = 1e-3,
+                        block: int = 2000) -> dict:
+    """``ocsvm_fit`` for rows that are too many for one kernel matrix: same problem, same tolerance.
+
+    ``take`` returns the rows of given numbers, and ``products(points, w)`` is ``K(x, points) @ w``
+    for every row ``x``. Each round solves for the ``block`` rows that violate the optimum most, then
+    passes over all rows to update their gradients. ``order`` numbers the rows, likely outliers first.
+    """
+    a = _first_multipliers(order, nu)
+    G = np.zeros(len(a))
+    start = np.flatnonzero(a)
+    for at in range(0, len(start), block):
+        rows = start[at : at + block]
+        G += products(take(rows), a[rows])
+    while True:
+        up, low = np.flatnonzero(a < 1.0 - 1e-12), np.flatnonzero(a > 1e-12)
+        gap = G[low].max() - G[up].min() if len(up) and len(low) else 0.0
+        if gap < tol:
+            break
+        rows = np.union1d(up[np.argsort(G[up], kind="stable")[: block // 2]],
+                          low[np.argsort(-G[low], kind="stable")[: block // 2]])
+        points, solved = take(rows), a[rows]
+        _solve_pairs(rbf_kernel(points, points, gamma), solved, G[rows], max(tol / 2, gap / 20))
+        moved = solved != a[rows]
+        G += products(points[moved], (solved - a[rows])[moved])
+        a[rows] = solved
+    sv = np.flatnonzero(a > 1e-12)
+    return {"sv": take(sv), "alpha": a[sv], "rho": _ocsvm_offset(a, G), "gamma": gamma}
+
+
+def _first_multipliers(order: np.ndarray, nu: float) -> np.ndarray:
+    """Multipliers that sum to ``nu * n``, all on the first rows of ``order``."""
+    n = len(order)
     a = np.zeros(n)
     whole = int(nu * n)
-    a[:whole] = 1.0
+    a[order[:whole]] = 1.0
     if whole < n:
-        a[whole] = nu * n - whole
-    G = K @ a
+        a[order[whole]] = nu * n - whole
+    return a
+
+
+def _solve_pairs(K: np.ndarray, a: np.ndarray, G: np.ndarray, tol: float, max_iter: int | None = None) -> None:
+    """Move weight between maximal violating pairs, in place, until none violates by ``tol``."""
     diag = np.diag(K)
-    for _ in range(max_iter):
+    for _ in itertools.count() if max_iter is None else range(max_iter):
         up = a < 1.0 - 1e-12
         low = a > 1e-12
         if not up.any() or not low.any():
@@ -193,15 +251,15 @@ def ocsvm_fit(X: np.ndarray, nu: float = 0.25, gamma: float = 0.5, tol: float =
         a[i] += t
         a[j] -= t
         G += t * (K[:, i] - K[:, j])
+
+
+def _ocsvm_offset(a: np.ndarray, G: np.ndarray) -> float:
     free = (a > 1e-12) & (a < 1.0 - 1e-12)
     if free.any():
-        rho = float(G[free].mean())
-    else:
-        ub = G[a <= 1e-12].min() if (a <= 1e-12).any() else np.inf
-        lb = G[a >= 1.0 - 1e-12].max() if (a >= 1.0 - 1e-12).any() else -np.inf
-        rho = float((ub + lb) / 2.0) if np.isfinite(ub) and np.isfinite(lb) else float(G.mean())
-    sv = a > 1e-12
-    return {"sv": X[sv], "alpha": a[sv], "rho": rho, "gamma": gamma}
+        return float(G[free].mean())
+    ub = G[a <= 1e-12].min() if (a <= 1e-12).any() else np.inf
+    lb = G[a >= 1.0 - 1e-12].max() if (a >= 1.0 - 1e-12).any() else -np.inf
+    return float((ub + lb) / 2.0) if np.isfinite(ub) and np.isfinite(lb) else float(G.mean())
 
 
 def ocsvm_decision(model: dict, X: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ repeatability and save/reload round trips."""
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 from table_checks import duckdb_frame
@@ -16,6 +17,22 @@ from aislewatch.plans.placements import PLACEMENT_KEY
 LO, HI = 1 / (1 + np.exp(3.2)), 1 / (1 + np.exp(-3.2))
 
 
+def test_detectors_of_a_large_group_see_all_its_rows(spark):
+    rng = np.random.default_rng(4)
+    X = rng.normal(size=(5600, 3)) @ rng.normal(size=(3, len(anomaly.DETECTOR_FEATURES)))
+    X[::50] += rng.normal(size=(112, 1)) * 6
+    pdf = pd.DataFrame(X, columns=anomaly.DETECTOR_FEATURES).assign(loc_dept_cls="a", coef_var=50.0)
+    for c in set(anomaly.SCORED_COLUMNS[: len(anomaly.PLACEMENT_KEY)]) - set(pdf.columns):
+        pdf[c] = "k"
+    pdf["dpci"] = [str(i) for i in range(len(pdf))]
+    scored = anomaly.score_placements(spark.createDataFrame(pdf).coalesce(1)).toPandas()
+    scored = scored.set_index(scored["dpci"].astype(int)).sort_index()
+    whole = anomaly.score_detectors(anomaly.fit_detectors(pdf), pdf.assign(row_id=range(len(pdf))))
+    assert len(scored) == len(pdf)
+    assert np.abs(scored["results_iso2"].to_numpy() - whole["results_iso2"]).max() <= 1e-5
+    assert np.abs(scored["results_svm2"].to_numpy() - whole["results_svm2"]).max() <= 5e-3
+
+
 def test_anomaly_scoring_laws(spark, sf001):
     out = anomaly.placement_anomaly_scoring(spark, sf001).toPandas()
     n_peer = duckdb_frame(
