@@ -11,6 +11,7 @@ from table_checks import duckdb_frame
 
 from aislewatch import runtime
 from aislewatch.models import autoencoder as AE
+from aislewatch.models import classifiers
 from aislewatch.plans import anomaly, ensembles, items, projections, segments, shortfall, shortfall_models
 from aislewatch.plans.placements import PLACEMENT_KEY
 
@@ -177,6 +178,14 @@ def test_segmented_model_scores_from_what_it_saved(spark, sf001):
     assert np.array_equal(out.sort_values(order).to_numpy(), again.sort_values(order).to_numpy())
 
 
+def test_validation_loss_ends_boosting(spark):
+    rng = np.random.default_rng(6)
+    X = rng.normal(size=(1500, 4))
+    rows = pd.DataFrame(X, columns=list("abcd")).assign(y=(X.sum(axis=1) + rng.normal(size=1500) > 0).astype(int), weight=1.0)
+    train = classifiers.assemble(spark.createDataFrame(rows), list("abcd")).select("y", "features", "weight")
+    assert classifiers.fit_until_settled(train, "y", patience=5, depth=2, step=0.2).getNumTrees > 20
+
+
 def test_boosted_classifier_beats_chance(spark, sf01):
     out = shortfall_models.shortfall_boosted_classifier(spark, sf01).toPandas()
     july = shortfall.july_features(spark, sf01).select("order_line_id", "inf_flag").toPandas()
