@@ -13,11 +13,14 @@ logistic boosting with histogram splits, as in Chen and Guestrin (2016).
 from __future__ import annotations
 
 import itertools
+import logging
 import math
 from collections.abc import Callable
 
 import numpy as np
 
+log = logging.getLogger(__name__)
+
 EULER_GAMMA = 0.5772156649015329
 
 
@@ -251,6 +254,8 @@ def _solve_pairs(K: np.ndarray, a: np.ndarray, G: np.ndarray, tol: float, max_it
         a[i] += t
         a[j] -= t
         G += t * (K[:, i] - K[:, j])
+    else:
+        log.warning("one-class SVM of %d rows ended at its limit of %d steps, not converged", len(a), max_iter)
 
 
 def _ocsvm_offset(a: np.ndarray, G: np.ndarray) -> float:

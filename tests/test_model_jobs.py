@@ -11,7 +11,7 @@ from table_checks import duckdb_frame
 
 from aislewatch import runtime
 from aislewatch.models import autoencoder as AE
-from aislewatch.models import classifiers
+from aislewatch.models import classifiers, kernels
 from aislewatch.plans import anomaly, ensembles, items, projections, segments, shortfall, shortfall_models
 from aislewatch.plans.placements import PLACEMENT_KEY
 
@@ -178,6 +178,17 @@ def test_segmented_model_scores_from_what_it_saved(spark, sf001):
     assert np.array_equal(out.sort_values(order).to_numpy(), again.sort_values(order).to_numpy())
 
 
+def test_solvers_report_their_step_limit(spark, caplog):
+    X = np.random.default_rng(1).normal(size=(200, 2))
+    rows = pd.DataFrame(X, columns=["a", "b"]).assign(y=(X[:, 0] > 0).astype(int), weight=1.0)
+    train = classifiers.assemble(spark.createDataFrame(rows), ["a", "b"])
+    kernels.ocsvm_fit(X)
+    assert not caplog.records
+    kernels.ocsvm_fit(X, max_iter=2)
+    classifiers.fit_svm(classifiers.linear_svm("y", 200.0, max_iter=2), train)
+    assert [r.message.split(" SVM")[0] for r in caplog.records if "limit" in r.message] == ["one-class", "linear"]
+
+
 def test_validation_loss_ends_boosting(spark):
     rng = np.random.default_rng(6)
     X = rng.normal(size=(1500, 4))
