@@ -11,7 +11,8 @@ phrases are no more than a piece of a longer one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,9 @@ NO_LANGUAGE = "und"
 
 #: The filter of frequent phrases has 2**27 bits, 16 MB, however many phrases there are.
 _FILTER_BITS = 27
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
+#: Phrases that a task remembers to have spelled.
+_REMEMBERED = 1_000_000
 
 _PUNCTUATION = np.zeros(256, dtype=bool)
 _PUNCTUATION[list(b".,;:!?")] = True
@@ -51,7 +54,7 @@ def piece_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, Words
     """Lower-cased bytes, their words, and a number per word that grows where a new piece starts."""
     data = np.where(_PUNCTUATION[data], np.uint8(0x0A), lower_ascii(data))
     words = find_words(data, bounds)
-    breaks = np.cumsum((data >= 0x0A) & (data <= 0x0D))
+    breaks = np.cumsum((data >= 0x0A) & (data <= 0x0D), dtype=np.int32)
     return data, words, breaks[words.starts] + words.row_of_word() if len(words.starts) else words.starts
 
 
@@ -67,46 +70,81 @@ def phrase_texts(data: np.ndarray, words: Words, first: np.ndarray, size: int) -
     return pa.LargeStringArray.from_buffers(len(first), pa.py_buffer(offsets), pa.py_buffer(out)).cast(pa.string())
 
 
-def count_phrases(docs: DataFrame, size: int, shorter: np.ndarray | None = None) -> DataFrame:
-    """``lang``, ``phrase``, ``code`` and ``n`` (occurrences) of the phrases of ``size`` words.
+class Places(NamedTuple):
+    """The phrases of one size in a slice of texts: where each starts, its code, and its text's language."""
 
-    With ``shorter``, a filter of frequent phrases one word shorter, the others may be missing.
+    first: np.ndarray
+    codes: np.ndarray
+    data: np.ndarray
+    words: Words
+    langs: np.ndarray
+
+
+def find_phrases(batch: pa.RecordBatch, sizes: Iterable[int], shorter: np.ndarray | None = None) -> Iterator[tuple[int, Places]]:
+    """Each phrase of ``sizes`` words in a batch of ``text`` and ``lang``.
+
+    With ``shorter``, a filter of the frequent phrases one word shorter, phrases that cannot be
+    frequent are left out. A code is a hash of 64 bits, and stands for a phrase of one language.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    shared = spark.sparkContext.broadcast(shorter)
+    langs = batch.column(1).dictionary_encode()
+    salts = word_hashes(*_whole_words(langs.dictionary))
+    lang = langs.indices.to_numpy(zero_copy_only=False)
+    for part in text_slices(batch.column(0), _SLICE_BYTES):
+        data, words, piece = piece_words(part.data, part.bounds)
+        hashes = word_hashes(data, words)
+        langs_here = lang[part.first + words.row_of_word()]
+        salt = salts[langs_here]
+        for size in sizes:
+            places = max(len(hashes) - size + 1, 0)
+            inside = piece[:places] == piece[size - 1 :]
+            if shorter is not None:
+                known = in_filter(shorter, mixed(ngram_hashes(hashes, size - 1) ^ salt[: len(hashes) - size + 2]))
+                inside &= known[: places] & known[1 : places + 1]
+            first = np.flatnonzero(inside)
+            yield size, Places(first, mixed(ngram_hashes(hashes, size)[first] ^ salt[first]), data, words, langs_here)
+
+
+def count_phrases(docs: DataFrame, size: int, shorter: np.ndarray | None, least: int) -> DataFrame:
+    """``code`` and ``n`` (occurrences) of the phrases of ``size`` words found at least ``least`` times."""
+    shared = docs.sparkSession.sparkContext.broadcast(shorter)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            langs = batch.column(1).dictionary_encode()
-            names = pa.array(langs.dictionary.to_pylist(), pa.string())
-            salts = word_hashes(*_whole_words(names))
-            lang = langs.indices.to_numpy(zero_copy_only=False)
-            for part in text_slices(batch.column(0), _SLICE_BYTES):
-                data, words, piece = piece_words(part.data, part.bounds)
-                hashes = word_hashes(data, words)
-                places = len(hashes) - size + 1
-                if places <= 0:
-                    continue
-                salt = salts[lang[part.first + words.row_of_word()]]
-                at = piece[:places] == piece[size - 1 :]
-                if shared.value is not None:
-                    known = in_filter(shared.value, mixed(ngram_hashes(hashes, size - 1) ^ salt[: places + 1]))
-                    at &= known[:-1] & known[1:]
-                at = np.flatnonzero(at)
-                codes = mixed(ngram_hashes(hashes, size)[at] ^ salt[at])
-                codes, first, n = np.unique(codes, return_index=True, return_counts=True)
-                first = at[first]
-                yield pa.RecordBatch.from_arrays(
-                    [names.take(pa.array(lang[part.first + np.searchsorted(words.rows, first, side="right") - 1])),
-                     phrase_texts(data, words, first, size), pa.array(codes.view(np.int64)), pa.array(n)],
-                    names=["lang", "phrase", "code", "n"],
-                )
-
-    counted = docs.select("text", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang")).mapInArrow(
-        count, "lang string, phrase string, code long, n long"
-    )
-    return counted.groupBy("lang", "phrase", "code").agg(F.sum("n").alias("n"))
+            for _, found in find_phrases(batch, [size], shared.value):
+                codes, n = np.unique(found.codes, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(codes.view(np.int64)), pa.array(n)], names=["code", "n"])
+
+    return docs.mapInArrow(count, "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+
+
+def spell_phrases(docs: DataFrame, frequent: list[np.ndarray]) -> DataFrame:
+    """``lang``, ``phrase`` and ``code`` of all phrases that the filters let through, and few others.
+
+    Rows without a phrase hold in ``n`` the number of words of a language in a part of the texts.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = np.zeros(0, dtype=np.uint64)
+        for batch in batches:
+            names = batch.column(1).dictionary_encode().dictionary
+            for size, found in find_phrases(batch, range(1, LONGEST + 1)):
+                if size == 1:
+                    n = np.bincount(found.langs, minlength=len(names))
+                    yield _spelled(names, pa.nulls(len(n), pa.string()), pa.nulls(len(n), pa.int64()), n)
+                codes, at = np.unique(found.codes, return_index=True)
+                new = in_filter(shared.value[size - 1], codes)
+                new[new] = ~np.isin(codes[new], seen)
+                codes, first = codes[new], found.first[at[new]]
+                seen = np.concatenate([seen, codes])[-_REMEMBERED:]
+                yield _spelled(names.take(pa.array(found.langs[first])), phrase_texts(found.data, found.words, first, size),
+                               pa.array(codes.view(np.int64)), np.zeros(len(first), np.int64))
+
+    return docs.mapInArrow(spell, "lang string, phrase string, code long, n long")
+
+
+def _spelled(langs: pa.Array, phrases: pa.Array, codes: pa.Array, n: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([langs, phrases, codes, pa.array(n)], names=["lang", "phrase", "code", "n"])
 
 
 def _whole_words(names: pa.Array) -> tuple[np.ndarray, Words]:
@@ -135,18 +173,19 @@ def in_filter(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
 
 def frequent_phrases(docs: DataFrame, least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
     """All phrases found ``least`` times or more (``lang``, ``phrase``, ``size``, ``n``), and the words of each language."""
-    words = cut_lineage(count_phrases(docs, 1))
-    totals = words.groupBy("lang").agg(F.sum("n").alias("words"))
-    level = words.where(F.col("n") >= least)
-    levels = [level]
-    for size in range(2, LONGEST + 1):
-        level = cut_lineage(count_phrases(docs, size, phrase_filter(level)).where(F.col("n") >= least))
-        levels.append(level)
-    out = None
-    for size, level in enumerate(levels, 1):
-        rows = level.select("lang", "phrase", F.lit(size).alias("size"), "n")
-        out = rows if out is None else out.unionByName(rows)
-    return out, totals
+    ship_package(docs.sparkSession)
+    docs = docs.select("text", F.coalesce("lang", F.lit(NO_LANGUAGE)).alias("lang"))
+    filters: list[np.ndarray] = []
+    counts = None
+    for size in range(1, LONGEST + 1):
+        level = cut_lineage(count_phrases(docs, size, filters[-1] if filters else None, least))
+        filters.append(phrase_filter(level))
+        level = level.withColumn("size", F.lit(size))
+        counts = level if counts is None else counts.unionByName(level)
+    spelled = cut_lineage(spell_phrases(docs, filters))
+    totals = spelled.where("phrase is null").groupBy("lang").agg(F.sum("n").alias("words"))
+    names = spelled.where("phrase is not null").select("lang", "phrase", "code").distinct()
+    return cut_lineage(counts.join(names, "code").select("lang", "phrase", "size", "n")), totals
 
 
 def collocations(docs: DataFrame, least: int = LEAST_COUNT, covered_percent: int = COVERED_PERCENT) -> DataFrame:

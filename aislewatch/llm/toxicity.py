@@ -25,7 +25,7 @@ from .words import TextSlice, expand_ranges, find_words, lower_ascii, mixed, tex
 #: Words of a passage.
 PASSAGE = 5
 #: Labelled texts that the model is fitted on, at most; drawn by a hash of their id.
-TRAINING_TEXTS = 10_000
+TRAINING_TEXTS = 6_000
 #: Score from which a text counts as toxic.
 TOXIC = 0.3
 
@@ -68,26 +68,30 @@ def subword_bags(part: TextSlice) -> Bags:
         key = np.zeros(len(at), dtype=np.uint64)
         for i in range(size):
             key = key * np.uint64(257) + edged[at + i] + np.uint64(1)
-        slots.append((mixed(key) >> np.uint64(64 - _SLOT_BITS)).astype(np.int64))
+        slots.append((mixed(key) >> np.uint64(64 - _SLOT_BITS)).astype(np.int32))
         owners.append(np.repeat(np.arange(len(hashes)), count))
     owner = np.concatenate(owners)
     row = words.row_of_word()
     passages = np.flatnonzero((np.arange(len(row)) - words.rows[row]) % PASSAGE == 0)
     return Bags(hashes, np.bincount(owner, minlength=len(hashes)),
-                np.concatenate(slots)[np.argsort(owner, kind="stable")], places, passages, row[passages] + part.first)
+                np.concatenate(slots)[np.argsort(owner, kind="stable")], places.astype(np.int32), passages, row[passages] + part.first)
 
 
 def joined(parts: list[Bags]) -> Bags:
     """Several slices as one, with one list of distinct words."""
     words, first, same = np.unique(np.concatenate([p.words for p in parts]), return_index=True, return_inverse=True)
     sizes = np.concatenate([p.sizes for p in parts])
-    starts = np.cumsum(sizes) - sizes
-    slots = np.concatenate([p.slots for p in parts])[expand_ranges(starts[first], sizes[first])]
+    order = np.argsort(first)
+    rank = np.empty(len(order), dtype=np.int32)
+    rank[order] = np.arange(len(order))
+    kept = np.zeros(len(sizes), dtype=bool)
+    kept[first] = True
+    slots = np.concatenate([p.slots for p in parts])[np.repeat(kept, sizes)]
     before = np.cumsum([0] + [len(p.words) for p in parts])
-    places = np.concatenate([same[p.places + n] for p, n in zip(parts, before)])
+    places = np.concatenate([rank[same[n : n + len(p.words)]][p.places] for p, n in zip(parts, before)])
     shifts = np.cumsum([0] + [len(p.places) for p in parts])
     passages = np.concatenate([p.passages + n for p, n in zip(parts, shifts)])
-    return Bags(words, sizes[first], slots, places, passages, np.concatenate([p.rows for p in parts]))
+    return Bags(words[order], sizes[kept], slots, places, passages, np.concatenate([p.rows for p in parts]))
 
 
 def worst_passages(bags: Bags, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -163,8 +167,13 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, floa
     known = known.join(docs.where("text is not null").select("doc_id"), "doc_id", "left_semi")
     drawn = F.broadcast(hash_sample(known, F.col("doc_id"), TRAINING_TEXTS))
     table = docs.select("doc_id", "text").join(drawn, "doc_id").where("text is not null").toArrow().sort_by("doc_id")
-    toxic = table["toxic"].to_numpy().astype(float)
-    parts = [subword_bags(part) for part in text_slices(table["text"])]
+    toxic, texts = table["toxic"].to_numpy().astype(float), table["text"]
+    del table
+    parts: list[Bags] = []
+    for part in text_slices(texts):
+        parts.append(subword_bags(part))
+        if len(parts) == 8:  # slices repeat each other's words
+            parts = [joined(parts)]
     bags = joined(parts) if parts else None
     if bags is None or not len(bags.passages) or not 0 < toxic.mean() < 1:
         share = toxic.mean() if len(toxic) else 0.0
