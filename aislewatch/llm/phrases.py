@@ -40,7 +40,7 @@ COVERED_PERCENT = 100
 REPORTED = 2000
 NO_LANGUAGE = "und"
 
-#: The filter of frequent phrases has 2**27 bits, 16 MB, however many phrases there are.
+#: A filter of frequent phrases has at most 2**27 bits, 16 MB, however many phrases there are.
 _FILTER_BITS = 27
 _SLICE_BYTES = 4 << 20
 #: Phrases that a task remembers to have spelled.
@@ -156,12 +156,13 @@ def _whole_words(names: pa.Array) -> tuple[np.ndarray, Words]:
 
 
 def phrase_filter(phrases: DataFrame) -> np.ndarray:
-    """A bit for the code of every phrase; many phrases share bits rather than need more."""
-    slot = F.shiftrightunsigned("code", 64 - _FILTER_BITS)
+    """Bits in which the code of every phrase has its own, or shares it once the filter is full size."""
+    size = min(_FILTER_BITS, max(10, (64 * phrases.count()).bit_length()))
+    slot = F.shiftrightunsigned("code", 64 - size)
     cells = phrases.groupBy(F.shiftright(slot, 5).alias("cell")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(code, {64 - _FILTER_BITS}) & 31 as int))")).alias("bits")
+        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(code, {64 - size}) & 31 as int))")).alias("bits")
     ).toArrow()
-    out = np.zeros(1 << (_FILTER_BITS - 5), dtype=np.uint32)
+    out = np.zeros(1 << (size - 5), dtype=np.uint32)
     out[cells["cell"].to_numpy()] = cells["bits"].to_numpy().astype(np.uint32)
     return out
 
