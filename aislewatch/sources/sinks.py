@@ -29,7 +29,7 @@ def filesystem(spark: SparkSession, path: str):
     return hpath.getFileSystem(conf), hpath
 
 
-def _new_version() -> str:
+def new_version() -> str:
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
@@ -69,7 +69,7 @@ def replace_table(
     splits a value with too many rows over several tasks.
     """
     spark = df.sparkSession
-    target = f"{table.rstrip('/')}/{_VERSIONS}/{_new_version()}"
+    target = f"{table.rstrip('/')}/{_VERSIONS}/{new_version()}"
     writer_df = df
     if partition_by:
         writer_df = df.hint("rebalance", *partition_by)
