@@ -67,6 +67,11 @@ def sigmoid_scale(c: str | Column, sd: str | Column, bound: float = 3.2) -> Colu
     return F.lit(1.0) / (F.lit(1.0) + F.exp(z))
 
 
+def log_rate(c: str | Column) -> Column:
+    """Natural logarithm of a positive rate; null for 0, below 0 and null."""
+    return F.when(col(c) > 0, F.ln(col(c)))
+
+
 # Risk grades by upper bound of the score; anything above the last bound, or null, is the top grade.
 RISK_EDGES = (0.5, 0.7, 0.9, 0.95)
 RISK_LABELS = ("5_Very_Low", "4_Low", "3_Medium", "2_High", "1_Very_High")

@@ -212,9 +212,9 @@ class QuantileNormal:
         """Replace each column by its level in [0, 1], interpolated between the fitted knots.
 
         First projection: ``lt`` and ``le``, the counts of knots below and not above the value.
-        Second: a value equal to knots ``lt .. le-1`` takes the middle of their levels; a value
-        between knots ``lt-1`` and ``lt`` is interpolated linearly; values beyond the knots
-        take 0 or 1. Levels are clipped to [CLIP, 1 - CLIP].
+        Second: a value at or below the lowest knot takes 0, any other at or above the highest 1;
+        one equal to knots ``lt .. le-1`` takes the middle of their levels; one between knots
+        ``lt-1`` and ``lt`` is interpolated linearly. Levels are clipped to [CLIP, 1 - CLIP].
         """
         fitted = [c for c in self.cols if self.stats.values[c]["knots"] is not None]
         keep = [c for c in df.columns if c not in fitted]
@@ -229,8 +229,8 @@ class QuantileNormal:
             n, arr = len(knots), self._knot_array(c)
             x, lt, le = f"`{c}`", f"`__lt_{c}`", f"`__le_{c}`"
             level = (
-                f"CASE WHEN {x} IS NULL THEN NULL WHEN {lt} = 0 AND {le} = 0 THEN 0.0D "
-                f"WHEN {lt} = {n} THEN 1.0D "
+                f"CASE WHEN {x} IS NULL THEN NULL WHEN {lt} = 0 THEN 0.0D "
+                f"WHEN {le} = {n} THEN 1.0D "
                 f"WHEN {le} > {lt} THEN ({lt} + {le} - 1) / 2.0D / {n - 1} "
                 f"ELSE ({lt} - 1 + ({x} - element_at({arr}, {lt})) / "
                 f"(element_at({arr}, {lt} + 1) - element_at({arr}, {lt}))) / {n - 1} END"

@@ -12,10 +12,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aislewatch.functions.columns import cut_edges
+from aislewatch import runtime
+from aislewatch.functions.columns import cut_edges, log_rate
 from aislewatch.operators import profile, sampling
+from aislewatch.operators.ordering import in_random_order
 from aislewatch.operators.outliers import CvGatedCap, IqrCap
 from aislewatch.operators.ranktest import kruskal_wallis_two
+from aislewatch.sources import sinks
 from aislewatch.sources.tables import ORDER_LINE_NUMERIC, read_table
 
 # Cohort parameters: ship-from-store lines of hard goods.
@@ -110,6 +113,12 @@ def july_features(spark: SparkSession, base_dir: str) -> DataFrame:
     return shortfall_features(cohort(order_lines(spark, base_dir), TEST_MONTH))
 
 
+def modelling_rows(lines: DataFrame, seed: int = 0) -> DataFrame:
+    """The June cohort with its features and log short rate, numbered and returned in random order."""
+    rows = shortfall_features(cohort(lines)).withColumn("log_inf_rate", log_rate("inf_rate"))
+    return in_random_order(rows, ID_COLS, seed)
+
+
 # --- Queries ----------------------------------------------------------------------------
 
 
@@ -123,6 +132,12 @@ def shortfall_features_query(spark: SparkSession, base_dir: str) -> DataFrame:
     return shortfall_features(order_lines(spark, base_dir))
 
 
+def shortfall_modelling_export(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFrame:
+    """Write the June cohort for model training, its files and rows in random order."""
+    rows = modelling_rows(order_lines(spark, base_dir), seed)
+    return spark.read.parquet(sinks.replace_table(rows, runtime.table_path(spark, "shortfall_modelling")))
+
+
 def shortfall_class_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     """Balanced (``n / (k n_c)``) and square-root balanced (``sqrt(n_max / n_c)``) class weights."""
     per = june_features(spark, base_dir).groupBy("inf_flag").agg(F.count(F.lit(1)).cast("bigint").alias("rows"))

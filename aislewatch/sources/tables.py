@@ -124,10 +124,18 @@ def table_file(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
+def plain_names(df: DataFrame, alias: str = "s") -> DataFrame:
+    """Strip the table alias that warehouse exports leave in column names (``s.dpci``)."""
+    return df.toDF(*[c.removeprefix(f"{alias}.") for c in df.columns])
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read one retail table from ``base_dir`` after checking it against its declared schema."""
+    """Read one retail table from ``base_dir`` after checking it against its declared schema.
+
+    Column names may carry the alias ``s.``.
+    """
     path = table_file(base_dir, name)
-    df = spark.read.parquet(path)
+    df = plain_names(spark.read.parquet(path))
     check_schema(df.schema, DECLARED[name], path)
     if any(isinstance(f.dataType, T.TimestampNTZType) for f in df.schema.fields):
         df = df.select(

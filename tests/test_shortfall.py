@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pytest
 from table_checks import assert_matches_sql, duckdb_frame
 from pyspark.sql import functions as F
 
 from aislewatch.operators import sampling
 from aislewatch.operators.outliers import CvGatedCap
+from aislewatch.operators.ordering import in_random_order
 from aislewatch.operators.ranktest import kruskal_wallis_two
 from aislewatch.plans import shortfall as SF
+from aislewatch.sources.tables import plain_names, read_table
 
 CASES = [
     (SF.shortfall_cohort_extract, SF.SHORTFALL_COHORT_EXTRACT_SQL),
@@ -116,3 +119,38 @@ def test_rebalanced_set(spark, sf01):
     assert abs(pos - 0.51 * n1) <= 4 * math.sqrt(0.2499 * n1)
     small = SF.rebalanced_training_set(june, seed=5)
     assert small.where("inf_flag = 0").count() == min(100_000, n0)
+
+
+def test_modelling_export_is_the_cohort_in_random_order(spark, odd_dir):
+    out = SF.shortfall_modelling_export(spark, odd_dir)
+    expected = SF.june_features(spark, odd_dir)
+    assert out.columns == [*expected.columns, "log_inf_rate", "position"]
+    assert out.drop("log_inf_rate", "position").exceptAll(expected).count() == 0
+    rows = out.select("position", "order_line_id", "inf_rate", "log_inf_rate").toPandas()
+    n = len(rows)
+    assert n == expected.count() and sorted(rows.position) == list(range(1, n + 1))
+    assert abs(rows.position.rank().corr(rows.order_line_id.rank())) <= 4 / (n - 1) ** 0.5
+    positive = rows.inf_rate > 0
+    assert np.allclose(rows.log_inf_rate[positive], np.log(rows.inf_rate[positive]))
+    assert rows.log_inf_rate[~positive].isna().all()
+
+
+def test_random_order_depends_on_the_seed_alone(spark, odd_dir):
+    raw = read_table(spark, odd_dir, "order_lines")
+
+    def ids(seed=0, partitions=3, order="order_line_id", alias=""):
+        lines = raw.orderBy(order).repartition(partitions).toDF(*[alias + c for c in raw.columns])
+        rows = SF.modelling_rows(plain_names(lines), seed).select("position", "order_line_id").collect()
+        assert [r[0] for r in rows] == list(range(1, len(rows) + 1))
+        return [r[1] for r in rows]
+
+    first = ids()
+    assert ids(partitions=7, order="dpci", alias="s.") == first
+    other = ids(seed=1)
+    assert other != first and sorted(other) == sorted(first)
+
+
+def test_random_order_of_no_rows_and_of_copies(spark):
+    rows = spark.createDataFrame([(1,)] * 5, "id long")
+    assert [r["position"] for r in in_random_order(rows, ["id"], 3).collect()] == [1, 2, 3, 4, 5]
+    assert in_random_order(rows.limit(0), ["id"], 3).count() == 0

@@ -73,17 +73,29 @@ def test_yeo_johnson_exponent_is_the_maximiser(spark):
 
 
 def test_quantile_normal_levels(spark):
-    # Knots with a repeated value: 0 occupies levels 0..0.5 of five knots.
+    # The lowest knot stands three times: its value still takes level 0, not a middle.
     df = spark.createDataFrame([(v,) for v in [0.0, 0.0, 0.0, 0.0, 0.0, 1.0, 2.0, 3.0, 4.0]], "x double")
     model = QuantileNormal(["x"], n_quantiles=5).fit(df)
     assert model.stats.values["x"]["knots"] == [0.0, 0.0, 0.0, 2.0, 4.0]
     probe = spark.createDataFrame([(v,) for v in [-1.0, 0.0, 1.0, 2.0, 3.0, 4.0, 9.0, None]], "x double")
     levels = [r[0] for r in model.with_levels(probe).collect()]
-    assert levels[:7] == pytest.approx([0.0, 0.25, 0.625, 0.75, 0.875, 1.0, 1.0], abs=1e-6)
+    assert levels[:7] == pytest.approx([0.0, 0.0, 0.625, 0.75, 0.875, 1.0, 1.0], abs=1e-6)
     assert levels[7] is None
     z = [r[0] for r in model.transform(probe).collect()]
     assert z[0] == pytest.approx(NormalDist().inv_cdf(1e-7))
-    assert z[1] == pytest.approx(NormalDist().inv_cdf(0.25))
+    assert z[1] == z[0]
+
+
+def test_quantile_normal_of_repeated_knots(spark):
+    def levels(fit, probe):
+        model = QuantileNormal(["x"], n_quantiles=50).fit(spark.createDataFrame([(float(v),) for v in fit], "x double"))
+        return [r[0] for r in model.transform(spark.createDataFrame([(float(v),) for v in probe], "x double")).collect()]
+
+    rising = [0] * 30 + [9 * (i + 1) / 20 for i in range(20)]
+    assert levels(rising, [0, 9]) == pytest.approx([-5.19934, 5.19934], abs=1e-5)
+    middle = [0] * 3 + [1] * 94 + [2] * 3
+    assert levels(middle, [0, 1, 2]) == pytest.approx([-5.19934, 0, 5.19934], abs=1e-5)
+    assert levels([4] * 50, [3, 4, 5]) == pytest.approx([-5.19934, -5.19934, 5.19934], abs=1e-5)
 
 
 def test_quantile_normal_query_is_monotone(spark, sf001):
