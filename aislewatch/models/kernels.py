@@ -277,71 +277,118 @@ def ocsvm_decision(model: dict, X: np.ndarray) -> np.ndarray:
 # --- Histogram gradient boosting (logistic loss) -------------------------------------------
 
 
-def boost_fit(X: np.ndarray, y: np.ndarray, rounds: int = 100, depth: int = 6, eta: float = 0.3,
-              lam: float = 1.0, min_child_weight: float = 1.0, bins: int = 256) -> dict:
-    """Second-order boosted trees, grown level by level on quantile bins.
+def log_loss(margin: np.ndarray, y: np.ndarray, weight: np.ndarray) -> float:
+    """Weighted mean logistic loss."""
+    return float(np.average(np.logaddexp(0.0, np.where(y == 1, -margin, margin)), weights=weight))
+
+
+def auc_loss(margin: np.ndarray, y: np.ndarray, weight: np.ndarray) -> float:
+    """One minus the weighted ROC area, ties counting one half; 1 if a class is missing."""
+    _, score = np.unique(margin, return_inverse=True)
+    pos, neg = np.bincount(score, weight * (y == 1)), np.bincount(score, weight * (y == 0))
+    pairs = pos.sum() * neg.sum()
+    return 1.0 - float((pos * (np.cumsum(neg) - neg / 2)).sum() / pairs) if pairs else 1.0
+
+
+def _binned(edges: list[np.ndarray], X: np.ndarray) -> np.ndarray:
+    return np.stack([np.searchsorted(e, X[:, j], side="left") for j, e in enumerate(edges)], axis=1).astype(np.int32) \
+        if edges else np.zeros((len(X), 0), dtype=np.int32)
+
 
-    Split gain is ``GL^2/(HL+lam) + GR^2/(HR+lam) - G^2/(H+lam)``; leaves get
-    ``-eta * G / (H + lam)``. A node with no positive-gain split keeps all rows on its left.
+def boost_fit(X: np.ndarray, y: np.ndarray, rounds: int = 100, depth: int = 6, eta: float = 0.3,
+              lam: float = 1.0, min_child_weight: float = 1.0, bins: int = 256, weight: np.ndarray | None = None,
+              subsample: float = 1.0, min_gain: float = 0.0, valid: tuple[np.ndarray, np.ndarray, np.ndarray] | None = None,
+              loss: Callable[[np.ndarray, np.ndarray, np.ndarray], float] = log_loss, patience: int = 50, seed: int = 7) -> dict:
+    """Second-order boosted trees on weighted rows, grown level by level on quantile bins.
+
+    Split gain is ``GL^2/(HL+lam) + GR^2/(HR+lam) - G^2/(H+lam)``; leaves get ``-eta * G / (H + lam)``.
+    With ``valid`` (features, labels, weights) the ``loss`` of its rows is taken after every tree;
+    growth stops ``patience`` trees after the least, and the trees up to the earliest least are kept.
     """
     n, d = X.shape
     edges = [np.unique(np.quantile(X[:, j], np.linspace(0, 1, bins + 1)[1:-1])) if n else np.zeros(0)
              for j in range(d)]
-    B = np.stack([np.searchsorted(edges[j], X[:, j], side="left") for j in range(d)], axis=1) if d else np.zeros((n, 0), int)
+    B = _binned(edges, X)
     nb = max((len(e) for e in edges), default=0) + 1
-    margin = np.zeros(n)
-    trees = []
+    weight = np.ones(n) if weight is None else weight
+    rng = np.random.default_rng(seed)
+    margin, trees, losses, gains = np.zeros(n), [], [], np.zeros(d)
+    if valid:
+        held, held_margin = _binned(edges, valid[0]), np.zeros(len(valid[0]))
     for _ in range(rounds):
         p = 1.0 / (1.0 + np.exp(-margin))
-        g, h = p - y, np.maximum(p * (1.0 - p), 1e-16)
-        node = np.zeros(n, dtype=np.int64)
-        split_f, split_b = [], []
-        for level in range(depth):
-            m = 2 ** level
-            best_gain = np.zeros(m)
-            best_f = np.full(m, -1)
-            best_b = np.full(m, nb)
-            Gt = np.bincount(node, weights=g, minlength=m)
-            Ht = np.bincount(node, weights=h, minlength=m)
-            parent = Gt ** 2 / (Ht + lam)
-            for j in range(d):
-                idx = node * nb + B[:, j]
-                Gh = np.bincount(idx, weights=g, minlength=m * nb).reshape(m, nb).cumsum(axis=1)
-                Hh = np.bincount(idx, weights=h, minlength=m * nb).reshape(m, nb).cumsum(axis=1)
-                GR, HR = Gt[:, None] - Gh, Ht[:, None] - Hh
-                gain = Gh ** 2 / (Hh + lam) + GR ** 2 / (HR + lam) - parent[:, None]
-                ok = (Hh >= min_child_weight) & (HR >= min_child_weight)
-                gain = np.where(ok, gain, 0.0)
-                bb = gain.argmax(axis=1)
-                gg = gain[np.arange(m), bb]
-                better = gg > best_gain + 1e-12
-                best_gain = np.where(better, gg, best_gain)
-                best_f = np.where(better, j, best_f)
-                best_b = np.where(better, bb, best_b)
-            split_f.append(best_f)
-            split_b.append(best_b)
-            fcol = np.where(best_f[node] >= 0, best_f[node], 0)
-            right = (best_f[node] >= 0) & (B[np.arange(n), fcol] > best_b[node])
-            node = 2 * node + right.astype(np.int64)
-        leaves = 2 ** depth
-        Gl = np.bincount(node, weights=g, minlength=leaves)
-        Hl = np.bincount(node, weights=h, minlength=leaves)
-        w = -eta * Gl / (Hl + lam)
-        margin += w[node]
-        trees.append((split_f, split_b, w))
-    return {"edges": edges, "trees": trees, "depth": depth, "train_margin": margin}
+        g, h = weight * (p - y), weight * np.maximum(p * (1.0 - p), 1e-16)
+        rows = slice(None) if subsample >= 1 else rng.random(n) < subsample
+        tree = _grow_tree(B[rows], g[rows], h[rows], nb, depth, lam, min_child_weight, min_gain)
+        tree["value"] *= eta
+        margin += tree["value"][_leaf(tree, B)]
+        trees.append(tree)
+        if valid:
+            held_margin += tree["value"][_leaf(tree, held)]
+            losses.append(loss(held_margin, valid[1], valid[2]))
+            if len(losses) - 1 - int(np.argmin(losses)) >= patience:
+                break
+    if valid and losses:
+        trees = trees[: int(np.argmin(losses)) + 1]
+    for tree in trees:
+        np.add.at(gains, tree["feature"][tree["feature"] >= 0], tree["gain"][tree["feature"] >= 0])
+    return {"edges": edges, "trees": trees, "gains": gains, "losses": losses, "train_margin": margin}
+
+
+def _grow_tree(B: np.ndarray, g: np.ndarray, h: np.ndarray, nb: int, depth: int, lam: float,
+               min_child_weight: float, min_gain: float) -> dict:
+    """One tree as arrays over its nodes; the right child follows the left one, and a leaf has feature -1."""
+    d = B.shape[1]
+    feature, cut, left, gain, value = [-1], [0], [0], [0.0], [0.0]
+    nodes, at, rows = np.zeros(1, dtype=int), np.zeros(len(g), dtype=int), np.arange(len(g))
+    columns = np.ascontiguousarray(B.T)
+    for level in range(depth + 1):
+        m = len(nodes)
+        G, H = np.bincount(at, g[rows], m), np.bincount(at, h[rows], m)
+        for node, v in zip(nodes, -G / (H + lam)):
+            value[node] = v
+        if level == depth or not len(rows) or not d:
+            break
+        here, offset, gr, hr = columns[:, rows], at * nb, g[rows], h[rows]
+        GL = np.stack([np.bincount(offset + c, gr, m * nb) for c in here], axis=1).reshape(m, nb, d).cumsum(axis=1)
+        HL = np.stack([np.bincount(offset + c, hr, m * nb) for c in here], axis=1).reshape(m, nb, d).cumsum(axis=1)
+        GR, HR = G[:, None, None] - GL, H[:, None, None] - HL
+        gained = GL**2 / (HL + lam) + GR**2 / (HR + lam) - (G**2 / (H + lam))[:, None, None]
+        gained = np.where((HL >= min_child_weight) & (HR >= min_child_weight), gained, 0.0).reshape(m, nb * d)
+        top = gained.argmax(axis=1)
+        best = gained[np.arange(m), top]
+        best_f, best_b = np.where(best > min_gain + 1e-12, top % d, -1), top // d
+        split = np.flatnonzero(best_f >= 0)
+        if not len(split):
+            break
+        for i in split:
+            node = nodes[i]
+            feature[node], cut[node], gain[node], left[node] = best_f[i], best_b[i], best[i], len(feature)
+            for column, new in ((feature, -1), (cut, 0), (left, 0), (gain, 0.0), (value, 0.0)):
+                column += [new, new]
+        place = np.full(m, -1)
+        place[split] = np.arange(len(split))
+        moving = place[at] >= 0
+        rows, at = rows[moving], at[moving]
+        at = 2 * place[at] + (B[rows, best_f[at]] > best_b[at])
+        nodes = np.array([left[nodes[i]] + side for i in split for side in (0, 1)])
+    return {"feature": np.array(feature), "cut": np.array(cut), "left": np.array(left), "gain": np.array(gain), "value": np.array(value)}
+
+
+def _leaf(tree: dict, B: np.ndarray) -> np.ndarray:
+    """The leaf of every binned row."""
+    node, rows = np.zeros(len(B), dtype=int), np.arange(len(B))
+    while True:
+        f = tree["feature"][node]
+        inner = f >= 0
+        if not inner.any():
+            return node
+        node = np.where(inner, tree["left"][node] + (B[rows, f] > tree["cut"][node]), node)
 
 
 def boost_margin(model: dict, X: np.ndarray) -> np.ndarray:
-    n, d = X.shape
-    edges = model["edges"]
-    B = np.stack([np.searchsorted(edges[j], X[:, j], side="left") for j in range(d)], axis=1) if d else np.zeros((n, 0), int)
-    margin = np.zeros(n)
-    for split_f, split_b, w in model["trees"]:
-        node = np.zeros(n, dtype=np.int64)
-        for level in range(model["depth"]):
-            f, b = split_f[level][node], split_b[level][node]
-            right = (f >= 0) & (B[np.arange(n), np.where(f >= 0, f, 0)] > b)
-            node = 2 * node + right.astype(np.int64)
-        margin += w[node]
+    B = _binned(model["edges"], X)
+    margin = np.zeros(len(X))
+    for tree in model["trees"]:
+        margin += tree["value"][_leaf(tree, B)]
     return margin

@@ -11,7 +11,7 @@ from table_checks import duckdb_frame
 
 from aislewatch import runtime
 from aislewatch.models import autoencoder as AE
-from aislewatch.models import classifiers, kernels
+from aislewatch.models import boosting, classifiers, kernels
 from aislewatch.plans import anomaly, ensembles, items, projections, segments, shortfall, shortfall_models
 from aislewatch.plans.placements import PLACEMENT_KEY
 
@@ -193,8 +193,8 @@ def test_validation_loss_ends_boosting(spark):
     rng = np.random.default_rng(6)
     X = rng.normal(size=(1500, 4))
     rows = pd.DataFrame(X, columns=list("abcd")).assign(y=(X.sum(axis=1) + rng.normal(size=1500) > 0).astype(int), weight=1.0)
-    train = classifiers.assemble(spark.createDataFrame(rows), list("abcd")).select("y", "features", "weight")
-    assert classifiers.fit_until_settled(train, "y", patience=5, depth=2, step=0.2).getNumTrees > 20
+    settled = boosting.fit_boosted(spark.createDataFrame(rows), list("abcd"), "y", depth=2, eta=0.1)
+    assert 20 < settled.n_trees < boosting.MOST_TREES
 
 
 def test_boosted_classifier_beats_chance(spark, sf01):
