@@ -290,6 +290,13 @@ def auc_loss(margin: np.ndarray, y: np.ndarray, weight: np.ndarray) -> float:
     return 1.0 - float((pos * (np.cumsum(neg) - neg / 2)).sum() / pairs) if pairs else 1.0
 
 
+def pr_loss(margin: np.ndarray, y: np.ndarray, weight: np.ndarray) -> float:
+    """One minus the weighted area under the precision-recall curve; 1 without a row of class 1."""
+    _, score = np.unique(-margin, return_inverse=True)
+    pos, rows = np.bincount(score, weight * (y == 1)), np.bincount(score, weight)
+    return 1.0 - float((pos * np.cumsum(pos) / np.cumsum(rows)).sum() / pos.sum()) if pos.sum() else 1.0
+
+
 def _binned(edges: list[np.ndarray], X: np.ndarray) -> np.ndarray:
     return np.stack([np.searchsorted(e, X[:, j], side="left") for j, e in enumerate(edges)], axis=1).astype(np.int32) \
         if edges else np.zeros((len(X), 0), dtype=np.int32)
@@ -392,3 +399,50 @@ def boost_margin(model: dict, X: np.ndarray) -> np.ndarray:
     for tree in model["trees"]:
         margin += tree["value"][_leaf(tree, B)]
     return margin
+
+
+# --- Support vector classifier (RBF kernel) -----------------------------------------------
+
+
+def svc_fit(X: np.ndarray, y: np.ndarray, weight: np.ndarray | None = None, C: float = 1.0, n_features: int = 300,
+            tol: float = 0.01, max_passes: int = 2000, seed: int = 3) -> dict:
+    """Support vector classifier on standardised rows, kernel width ``1 / features``.
+
+    Random Fourier features stand in for the kernel (Rahimi and Recht, 2007). The dual problem
+    is solved one multiplier at a time (Hsieh et al., 2008) until none is off by more than ``tol``.
+    """
+    mean, sd = standardise_fit(X)
+    used = X.std(axis=0) > 0
+    rng = np.random.default_rng(seed)
+    W = rng.normal(0.0, np.sqrt(2.0 / max(used.sum(), 1)), (X.shape[1], n_features)) * used[:, None]
+    b = rng.uniform(0.0, 2.0 * np.pi, n_features)
+    model = {"mean": mean, "sd": sd, "W": W, "b": b}
+    Z = _fourier(model, X)
+    sign = np.where(y == 1, 1.0, -1.0)
+    bound = C * (np.ones(len(y)) if weight is None else weight)
+    norms = (Z * Z).sum(axis=1)
+    coef, a = np.zeros(Z.shape[1]), np.zeros(len(y))
+    for _ in range(max_passes):
+        worst = 0.0
+        for i in rng.permutation(len(y)):
+            slope = sign[i] * (Z[i] @ coef) - 1.0
+            new = min(max(a[i] - slope / norms[i], 0.0), bound[i])
+            if new != a[i]:
+                worst = max(worst, abs(new - a[i]) * norms[i])
+                coef += (new - a[i]) * sign[i] * Z[i]
+                a[i] = new
+        if worst <= tol:
+            break
+    else:
+        log.warning("support vector classifier ended at its limit of %d passes, still off by %g", max_passes, worst)
+    return {**model, "coef": coef}
+
+
+def _fourier(model: dict, X: np.ndarray) -> np.ndarray:
+    """Fourier features, and a large constant in place of an unpenalised offset."""
+    phases = ((X - model["mean"]) / model["sd"]) @ model["W"] + model["b"]
+    return np.hstack([np.sqrt(2.0 / len(model["b"])) * np.cos(phases), np.full((len(X), 1), 3.0)])
+
+
+def svc_decision(model: dict, X: np.ndarray) -> np.ndarray:
+    return _fourier(model, X) @ model["coef"]

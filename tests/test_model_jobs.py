@@ -178,15 +178,16 @@ def test_segmented_model_scores_from_what_it_saved(spark, sf001):
     assert np.array_equal(out.sort_values(order).to_numpy(), again.sort_values(order).to_numpy())
 
 
-def test_solvers_report_their_step_limit(spark, caplog):
+def test_solvers_report_their_step_limit(caplog):
     X = np.random.default_rng(1).normal(size=(200, 2))
-    rows = pd.DataFrame(X, columns=["a", "b"]).assign(y=(X[:, 0] > 0).astype(int), weight=1.0)
-    train = classifiers.assemble(spark.createDataFrame(rows), ["a", "b"])
+    y = (X[:, 0] > 0).astype(int)
     kernels.ocsvm_fit(X)
+    model = kernels.svc_fit(X, y)
     assert not caplog.records
+    assert ((kernels.svc_decision(model, X) > 0) == (y == 1)).mean() > 0.95
     kernels.ocsvm_fit(X, max_iter=2)
-    classifiers.fit_svm(classifiers.linear_svm("y", 200.0, max_iter=2), train)
-    assert [r.message.split(" SVM")[0] for r in caplog.records if "limit" in r.message] == ["one-class", "linear"]
+    kernels.svc_fit(X, y, max_passes=2)
+    assert [r.message.split()[0] for r in caplog.records if "limit" in r.message] == ["one-class", "support"]
 
 
 def test_validation_loss_ends_boosting(spark):
