@@ -8,11 +8,16 @@ session, goes on where the last run stopped and neither loses nor double-counts
 
 Repeated order lines are dropped by their line id, whenever they arrive. The job remembers all ids:
 a bound on lateness would lose valid lines as soon as one line carries a date far in the future.
+
+Runs of one job take turns, as two streams can't share their progress; jobs of different names keep
+counters of their own.
 """
 
 from __future__ import annotations
 
 import hashlib
+import threading
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +28,8 @@ from aislewatch.operators.relational import null_safe_join
 from aislewatch.sources import sinks
 from aislewatch.sources.tables import ORDER_LINES, STOCK_OBSERVATIONS, table_file
 
+_TURNS: defaultdict[str, threading.Lock] = defaultdict(threading.Lock)
+
 
 def _suffix(path: str) -> str:
     return hashlib.sha1(path.encode()).hexdigest()[:12]
@@ -69,15 +76,16 @@ def run_daily_counter(
         if not batch.isEmpty():
             upsert(batch, table, keys)
 
-    query = (
-        counts.writeStream.outputMode("update")
-        .option("checkpointLocation", progress)
-        .foreachBatch(write_batch)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    path = sinks.current_version_path(spark, table)
+    with _TURNS[table]:
+        query = (
+            counts.writeStream.outputMode("update")
+            .option("checkpointLocation", progress)
+            .foreachBatch(write_batch)
+            .trigger(availableNow=True)
+            .start()
+        )
+        query.awaitTermination()
+        path = sinks.current_version_path(spark, table)
     if path is None:
         return prepare_empty(spark, counts)
     return spark.read.parquet(path)
@@ -119,10 +127,10 @@ def shortfall_daily_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def stockout_daily_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stream stock observations; keep observations and stock-outs per day and store."""
+def stockout_daily_stream(spark: SparkSession, base_dir: str, name: str = "stockout_daily") -> DataFrame:
+    """Stream stock observations; keep observations and stock-outs per day and store under ``name``."""
     return run_daily_counter(
-        spark, table_file(base_dir, "stock_observations"), STOCK_OBSERVATIONS, "stockout_daily",
+        spark, table_file(base_dir, "stock_observations"), STOCK_OBSERVATIONS, name,
         stockout_counts, ["obs_d", "co_loc_ref_i"],
     )
 
@@ -154,8 +162,8 @@ def store_rate_trend(daily: DataFrame) -> DataFrame:
 
 
 def stockout_store_rate_trend(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Bring the daily stock-out counters up to date and fit each store's trend to them."""
-    return store_rate_trend(stockout_daily_stream(spark, base_dir))
+    """Bring the trend's daily stock-out counters up to date and fit each store's trend to them."""
+    return store_rate_trend(stockout_daily_stream(spark, base_dir, "stockout_trend_daily"))
 
 
 STOCKOUT_STORE_RATE_TREND_SQL = """

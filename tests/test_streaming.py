@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from table_checks import assert_matches_sql
 
@@ -63,3 +64,15 @@ def test_stream_resumes_with_other_checkpoints_and_keeps_lines_after_future_date
     finally:
         if before:
             spark.sparkContext.setCheckpointDir(before)
+
+
+def test_runs_started_together_take_turns(spark, tmp_path):
+    """Several runs over a new table at the same time: none fails or stops another, and each result is whole."""
+    table = str(tmp_path / "stock_observations.parquet")
+    observed = "id AS obs_id, string(id % 3) AS co_loc_ref_i, date '2024-05-01' AS obs_d, int(id % 2) AS target"
+    rows = spark.range(60).selectExpr(*observed.split(", "))
+    spark.createDataFrame([], daily.STOCK_OBSERVATIONS).unionByName(rows, allowMissingColumns=True).write.parquet(table)
+    runs = [daily.stockout_daily_stream, daily.stockout_store_rate_trend] * 2
+    with ThreadPoolExecutor(4) as pool:
+        results = list(pool.map(lambda run: run(spark, str(tmp_path)), runs))
+    assert [r.agg({"observations": "sum"}).first()[0] for r in results] == [60] * 4
