@@ -34,6 +34,14 @@ def test_detectors_of_a_large_group_see_all_its_rows(spark):
     assert np.abs(scored["results_svm2"].to_numpy() - whole["results_svm2"]).max() <= 5e-3
 
 
+def test_support_vector_classifier_settles_in_few_passes(caplog):
+    rng = np.random.default_rng(9)
+    X = rng.normal(size=(1500, 6))
+    y = (X[:, 0] * X[:, 1] + rng.normal(size=1500) > 0.5).astype(int)  # classes that overlap
+    kernels.svc_fit(X, y, max_passes=60)
+    assert not caplog.records
+
+
 def test_anomaly_scoring_laws(spark, sf001):
     out = anomaly.placement_anomaly_scoring(spark, sf001).toPandas()
     n_peer = duckdb_frame(
