@@ -34,6 +34,17 @@ def test_detectors_of_a_large_group_see_all_its_rows(spark):
     assert np.abs(scored["results_svm2"].to_numpy() - whole["results_svm2"]).max() <= 5e-3
 
 
+def test_deep_forest_is_grown_some_trees_at_a_time(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    pdf = pd.DataFrame(rng.normal(size=(300, 2)), columns=["a", "b"]).assign(inf_flag=lambda d: (d.a > 0).astype(int), weight=1.0)
+    grown, forest = [], shortfall_models.C.random_forest
+    monkeypatch.setattr(shortfall_models.C, "random_forest", lambda *a, **k: grown.append(k["trees"]) or forest(*a, **k))
+    rows = shortfall_models.C.assemble(spark.createDataFrame(pdf), ["a", "b"])
+    out = shortfall_models.forest_probability(rows, rows, trees=5, at_once=2, depth=4).toPandas()
+    assert grown == [2, 2, 1]
+    assert out["probability"].between(0, 1).all() and ((out["probability"] > 0.5) == (out["inf_flag"] == 1)).mean() > 0.95
+
+
 def test_support_vector_classifier_settles_in_few_passes(caplog):
     rng = np.random.default_rng(9)
     X = rng.normal(size=(1500, 6))
