@@ -34,6 +34,30 @@ def test_detectors_of_a_large_group_see_all_its_rows(spark):
     assert np.abs(scored["results_svm2"].to_numpy() - whole["results_svm2"]).max() <= 5e-3
 
 
+def _one_group(n: int) -> pd.DataFrame:
+    rng = np.random.default_rng(8)
+    X = rng.normal(size=(n, 3)) @ rng.normal(size=(3, len(anomaly.DETECTOR_FEATURES)))
+    pdf = pd.DataFrame(X, columns=anomaly.DETECTOR_FEATURES).assign(loc_dept_cls="a", coef_var=50.0)
+    for c in set(anomaly.SCORED_COLUMNS[: len(anomaly.PLACEMENT_KEY)]) - set(pdf.columns):
+        pdf[c] = "k"
+    return pdf.assign(dpci=[str(i) for i in range(n)])
+
+
+def test_detectors_in_passes_agree_with_one_task(spark):
+    pdf = _one_group(2500)
+    scored = anomaly.score_placements(spark.createDataFrame(pdf).coalesce(1), task_rows=900).toPandas()
+    scored = scored.set_index(scored["dpci"].astype(int)).sort_index()
+    whole = anomaly.score_detectors(anomaly.fit_detectors(pdf), pdf.assign(row_id=range(len(pdf))))
+    assert np.abs(scored["results_iso2"].to_numpy() - whole["results_iso2"]).max() <= 1e-5
+    assert np.abs(scored["results_svm2"].to_numpy() - whole["results_svm2"]).max() <= 5e-3
+
+
+def test_groups_of_some_thousands_are_fitted_side_by_side(spark, monkeypatch):
+    """They need no jobs of their own, one group after the other."""
+    monkeypatch.setattr(anomaly, "score_large_group", None)
+    assert anomaly.score_placements(spark.createDataFrame(_one_group(5200))).where("scored = 1").count() == 5200
+
+
 def test_deep_forest_is_grown_some_trees_at_a_time(spark, monkeypatch):
     rng = np.random.default_rng(5)
     pdf = pd.DataFrame(rng.normal(size=(300, 2)), columns=["a", "b"]).assign(inf_flag=lambda d: (d.a > 0).astype(int), weight=1.0)
