@@ -18,7 +18,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..runtime import cut_lineage
-from .ordering import hash_sample
 
 #: Sure kinds in the order of the output. A match begins where the last one ended or where its
 #: first run of characters does, so no run is searched again from its middle.
@@ -40,8 +39,6 @@ _CUES = {
     "phone": r"(?i)(?:phone|tel|call|fax|mobile|dial)",
 }
 FEATURES = ["size", "digits", "letters", "groups", "separators", "plus", "at", "dots", "luhn", "cue", "glued", "kind_no"]
-#: About so many candidates at most, drawn by hash, fit and calibrate the trees.
-SAMPLE_ROWS = 40_000
 #: Share of sure spans wanted among the held-out candidates that pass the threshold.
 PRECISION = 0.98
 _CONTEXT = 24
@@ -171,25 +168,27 @@ class SpanScorer:
 
 
 def fit_scorer(proposed: DataFrame) -> SpanScorer:
-    """Learn what sure spans look like, on a bounded sample of candidates.
+    """Learn what sure spans look like, on all candidates; equal ones are counted and weigh as many.
 
     The margin is the lowest at which enough of the held-out candidates above it are sure spans.
     If either class is missing, or no margin does, nothing is accepted.
     """
     one = proposed.select("doc_id", F.concat(*SURE).alias("sure"), F.explode("candidates").alias("c"))
     label = F.exists("sure", lambda s: (s["start"] == F.col("c.start")) & (s["end"] == F.col("c.end"))).cast("double")
-    draw = F.xxhash64("doc_id", "c.start", "c.kind")
-    rows = one.select(label.alias("label"), draw.alias("draw"), *[F.col(f"c.{f}") for f in FEATURES])
-    drawn = hash_sample(rows, F.col("draw"), SAMPLE_ROWS).withColumn("held", F.pmod("draw", F.lit(4)) == 0)
-    sample = cut_lineage(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(drawn))
-    kinds = {(r["held"], r["label"]) for r in sample.select("held", "label").distinct().collect()}
+    held = F.pmod(F.xxhash64("doc_id", "c.start", "c.kind"), F.lit(4)) == 0
+    rows = one.select(held.alias("held"), label.alias("label"), *[F.col(f"c.{f}") for f in FEATURES])
+    keys = ["held", "label", *FEATURES]
+    counted = rows.groupBy(*keys).agg(F.count("*").cast("double").alias("weight")).sortWithinPartitions(*keys)
+    candidates = cut_lineage(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(counted))
+    kinds = {(r["held"], r["label"]) for r in candidates.select("held", "label").distinct().collect()}
     if len(kinds) < 4:
         return SpanScorer(None, 0.0)
-    model = GBTClassifier(maxIter=15, maxDepth=4, stepSize=0.3, seed=1, maxMemoryInMB=64).fit(sample.where("not held"))
+    model = GBTClassifier(maxIter=15, maxDepth=4, stepSize=0.3, seed=1, maxMemoryInMB=64, weightCol="weight").fit(candidates.where("not held"))
     scorer = SpanScorer(model, 0.0)
     level = F.round(scorer.margin(F.col), 2)
-    counts = sample.where("held").groupBy(level.alias("level")).agg(F.sum("label").alias("sure"), F.count("*").alias("all")).collect()
-    sure, every, least = 0.0, 0, float("inf")
+    every_level = candidates.where("held").groupBy(level.alias("level"))
+    counts = every_level.agg(F.sum(F.col("label") * F.col("weight")).alias("sure"), F.sum("weight").alias("all")).collect()
+    sure, every, least = 0.0, 0.0, float("inf")
     for row in sorted(counts, key=lambda r: -r["level"]):
         sure, every = sure + row["sure"], every + row["all"]
         if sure >= PRECISION * every:
