@@ -40,9 +40,9 @@ from .words import expand_ranges
 END_ID = 2
 BLOCK_TOKENS = 1 << 18
 CACHED_PIECES = 1_000_000
-#: A pair must occur so often in a block to get a rule, and a round of rules must save this share.
-MIN_PAIRS, MIN_SAVING = 48, 0.03
-_BUCKETS = 16
+#: A rule takes the room of six symbols, so a pair gets one if it occurs more often than that in a block.
+MIN_PAIRS = 7
+_BUCKETS = 18
 
 BLOCK_SCHEMA = (
     "part int, block int, tokens_before long, n_tokens long, doc_ids array<long>, symbol_ends binary, symbols binary, "
@@ -161,8 +161,8 @@ class PieceEncoder(dict):
 def compress(ids: np.ndarray, doc_ends: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair over one block: the symbols left, where documents end in them, and the rules.
 
-    Every round gives a new symbol to each pair that is frequent in the block and replaces its
-    occurrences from left to right. Pairs are counted in a hash table with one pair per slot.
+    Every round gives a new symbol to the pairs that occur at least ``MIN_PAIRS`` times and replaces
+    them, of overlapping ones the more frequent. It ends when no pair occurs that often.
     """
     symbols = ids.astype(np.uint32)
     closing = np.zeros(len(symbols), dtype=bool)
@@ -171,35 +171,35 @@ def compress(ids: np.ndarray, doc_ends: np.ndarray, base: int) -> tuple[np.ndarr
     lefts, rights = [], []
     while len(symbols) > 1:
         left, right = symbols[:-1], symbols[1:]
+        # Pairs in rarely hit slots of a hash table are rare; the others are counted exactly.
         slot = ((left * np.uint32(2654435761)) ^ (right * np.uint32(2246822519))) * np.uint32(3266489917) >> np.uint32(
             32 - _BUCKETS
         )
-        slot[closing[:-1]] = 0
-        counts = np.bincount(slot, minlength=1 << _BUCKETS)
-        counts[0] = 0
-        frequent = np.flatnonzero(counts >= MIN_PAIRS)
-        if not len(frequent):
+        at = np.flatnonzero((np.bincount(slot, minlength=1 << _BUCKETS) >= MIN_PAIRS)[slot] & ~closing[:-1])
+        pairs, pair = np.unique(left[at].astype(np.uint64) << np.uint64(32) | right[at], return_inverse=True)
+        count = np.bincount(pair, minlength=len(pairs))
+        often = count[pair] >= MIN_PAIRS
+        at, pair = at[often], pair[often]
+        if not len(at):
             break
-        example = np.zeros(1 << _BUCKETS, dtype=np.int32)
-        example[slot] = np.arange(len(slot), dtype=np.int32)
-        symbol_of = np.zeros(1 << _BUCKETS, dtype=np.uint32)
-        first = base + sum(map(len, lefts))
-        symbol_of[frequent] = first + np.arange(len(frequent), dtype=np.uint32)
-        pair_left, pair_right = left[example[frequent]], right[example[frequent]]
-        at = np.flatnonzero(symbol_of[slot])
-        same = example[slot[at]]
-        at = at[(left[at] == left[same]) & (right[at] == right[same])]
-        # Of pairs that overlap in a row, take every other one, beginning with the first.
-        run = np.concatenate([np.zeros(1, bool), np.diff(at) == 1]) if len(at) else np.zeros(0, bool)
+        # Where a pair overlaps itself in a row, take every other one, beginning with the first.
+        run = np.concatenate([np.zeros(1, bool), (np.diff(at) == 1) & (np.diff(pair) == 0)])
         place = np.arange(len(at))
-        began = np.maximum.accumulate(np.where(run, 0, place))
-        at = at[(place - began) % 2 == 0]
-        if len(at) < MIN_SAVING * len(symbols) or len(at) <= 3 * len(frequent):
+        first = (place - np.maximum.accumulate(np.where(run, 0, place))) % 2 == 0
+        at, pair = at[first], pair[first]
+        rank = np.zeros(len(symbols) + 1, np.int64)
+        rank[at] = count[pair] * len(pairs) + pair + 1
+        wins = (rank[at] > rank[at - 1]) & (rank[at] > rank[at + 1])
+        at, pair = at[wins], pair[wins]
+        ruled = np.bincount(pair, minlength=len(pairs)) >= MIN_PAIRS
+        at, pair = at[ruled[pair]], pair[ruled[pair]]
+        if not len(at):
             break
-        lefts.append(pair_left)
-        rights.append(pair_right)
+        number = base + sum(map(len, lefts)) + np.cumsum(ruled) - 1
+        lefts.append((pairs[ruled] >> np.uint64(32)).astype(np.uint32))
+        rights.append(pairs[ruled].astype(np.uint32))
         symbols = symbols.copy()
-        symbols[at] = symbol_of[slot[at]]
+        symbols[at] = number[pair]
         closing[at] = closing[at + 1]
         keep = np.ones(len(symbols), dtype=bool)
         keep[at + 1] = False
