@@ -97,8 +97,27 @@ def _with_own_rows(docs: pa.Table, others: pa.Table, key: str) -> Iterator[tuple
                 yield doc_id, hashes, own
 
 
+def _few_rows_per_window(windows: np.ndarray, ids: np.ndarray, places: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which occurrences to keep, at most three of a window, and how many each stands for.
+
+    These are a window's first one, one of its last document, and one that another word follows than the first.
+    """
+    order = np.lexsort((places, ids, windows))
+    if not len(order):
+        return order, order
+    new = np.r_[True, np.diff(windows[order]) != 0]
+    starts = np.flatnonzero(new)
+    group = np.cumsum(new) - 1
+    times = np.zeros(len(order), np.int64)
+    times[starts] = np.bincount(group)
+    other = np.flatnonzero(after[order] != after[order][starts][group])
+    other = other[np.unique(group[other], return_index=True)[1]]
+    keep = np.unique(np.concatenate([starts, np.append(starts[1:], len(order)) - 1, other]))
+    return order[keep], times[keep]
+
+
 def _candidate_windows(docs: pa.Table, anchors: pa.Table) -> pa.Table:
-    """Windows with a recurring anchor, and the word just after them."""
+    """Windows with a recurring anchor, and the word just after them; see :func:`_few_rows_per_window`."""
     recurring = anchors["anchor"].to_numpy().view(np.uint64)
     none = np.zeros(0, np.uint64)
     windows, ids, places, after = [none], [none.view(np.int64)], [none.view(np.int64)], [none]
@@ -109,10 +128,13 @@ def _candidate_windows(docs: pa.Table, anchors: pa.Table) -> pa.Table:
         places.append(at)
         # A text's end counts as a word of its own, which no real word's hash equals.
         after.append(np.append(hashes, np.uint64(0))[at + WINDOW])
+    columns = [np.concatenate(c) for c in (windows, ids, places, after)]
+    keep, times = _few_rows_per_window(*columns)
+    window, doc_id, at, follower = (c[keep] for c in columns)
     return pa.table(
         {
-            "window": _signed(np.concatenate(windows)), "doc_id": pa.array(np.concatenate(ids)),
-            "at": pa.array(np.concatenate(places).astype(np.int32)), "after": _signed(np.concatenate(after)),
+            "window": _signed(window), "doc_id": pa.array(doc_id), "at": pa.array(at.astype(np.int32)),
+            "after": _signed(follower), "times": pa.array(times),
         }
     )
 
@@ -144,14 +166,16 @@ def repeated_phrases(docs: DataFrame, anchors: DataFrame, shards: int) -> DataFr
     their texts are shuffled once.
     """
     windows = docs.groupBy("shard").cogroup(anchors.groupBy("shard")).applyInArrow(
-        _candidate_windows, "window long, doc_id long, at int, after long"
+        _candidate_windows, "window long, doc_id long, at int, after long, times long"
     )
+    # Most windows have one row in a shard, which is smaller than a partial aggregate of it.
     confirmed = (
-        windows.groupBy("window")
+        windows.repartition("window")
+        .groupBy("window")
         .agg(
             F.min(F.struct("doc_id", "at")).alias("first"),
             F.max("doc_id").alias("last_doc"),
-            F.count("*").alias("times"),
+            F.sum("times").alias("times"),
             (F.min("after") == F.max("after")).alias("one_after"),
         )
         .where("first.doc_id < last_doc")
