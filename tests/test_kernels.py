@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 
 from aislewatch.models import kernels as K
-from aislewatch.models.grouped import score_by_group
+from aislewatch.models.grouped import score_by_group, whole_groups
 
 
 def _planted(n=300, d=3, k=15, seed=0):
@@ -83,3 +83,21 @@ def test_group_harness_scores_every_row_on_both_paths(spark):
     again = score_by_group(df.repartition(3), "g", _fit, _score, "row_id long, centred double, fit_rows double",
                            fit_limit=20).toPandas().sort_values("row_id")
     assert np.allclose(again["centred"].to_numpy(), got["centred"].to_numpy())
+
+
+def test_groups_are_whole_across_batches():
+    batches = [pd.DataFrame({"g": g, "v": v}) for g, v in (
+        (["a", "a", "b"], [1, 2, 3]), ([], []), (["b"], [4]), (["b", None], [5, 6]), ([None, "c", "d"], [7, 8, 9]))]
+    found = [pdf for groups in whole_groups(iter(batches), "g") for pdf in groups]
+    assert [pdf["v"].tolist() for pdf in found] == [[1, 2], [3, 4, 5], [6, 7], [8], [9]]
+    assert all(pdf.index.tolist() == list(range(len(pdf))) for pdf in found)
+
+
+def test_forest_nodes_hold_the_points_of_their_children():
+    X = np.random.default_rng(5).normal(size=(300, 4)).round(1)
+    model = K.iforest_fit(X, n_trees=20, seed=3)
+    size, inner = model["size"].reshape(20, -1), model["feat"].reshape(20, -1) >= 0
+    assert (size[:, 0] == model["psi"]).all()
+    for tree, place in zip(*np.nonzero(inner)):
+        children = size[tree, 2 * place + 1 : 2 * place + 3]
+        assert children.sum() == size[tree, place] and children.min() > 0
