@@ -20,6 +20,8 @@ a Parquet table, so Spark's commit protocol covers lost executors and any file s
 
 from __future__ import annotations
 
+import codecs
+import functools
 import json
 import os
 import re
@@ -39,10 +41,9 @@ from .words import expand_ranges
 
 END_ID = 2
 BLOCK_TOKENS = 1 << 18
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 600_000
 #: A rule takes the room of six symbols, so a pair gets one if it occurs more often than that in a block.
 MIN_PAIRS = 7
-_BUCKETS = 18
 
 BLOCK_SCHEMA = (
     "part int, block int, tokens_before long, n_tokens long, doc_ids array<long>, symbol_ends binary, symbols binary, "
@@ -50,11 +51,11 @@ BLOCK_SCHEMA = (
 )
 
 
-def _byte_letters() -> dict[int, str]:
+def _byte_letters() -> str:
     """Byte-level vocabularies write a byte as its Latin-1 letter if that is visible, else as the next letter from U+0100."""
     visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
     hidden = [b for b in range(256) if b not in visible]
-    return {b: chr(256 + i) for i, b in enumerate(hidden)}
+    return "".join(chr(b if b in visible else 256 + hidden.index(b)) for b in range(256))
 
 
 _BYTE_LETTERS = _byte_letters()
@@ -63,11 +64,11 @@ _BYTE_LETTERS = _byte_letters()
 class PieceEncoder(dict):
     """Encodes texts piece by piece, each distinct piece once.
 
-    The vocabulary's split pattern always cuts before a single space that follows other text, so
-    a text's ids are those of its space-separated pieces in a row. Texts with two white-space
-    characters in a row, where that does not hold, are encoded whole, and so are texts that spell
-    out a special token. The dictionary maps a piece to its number; it starts anew when it holds
-    ``CACHED_PIECES`` pieces.
+    The vocabulary's split pattern always cuts before a single space that follows other text, and on
+    both sides of a single line end, so a text's ids are those of its pieces in a row: words that a
+    space or a line end precedes. Texts with two white-space characters in a row, where that does not
+    hold, are encoded whole, and so are texts that spell out a special token. The dictionary maps a
+    piece to its number; it starts anew when it holds ``CACHED_PIECES`` pieces.
     """
 
     def __init__(self, tokenizer):
@@ -76,6 +77,7 @@ class PieceEncoder(dict):
         special = [re.escape(t.content) for t in tokenizer.get_added_tokens_decoder().values()]
         self.whole = "|".join([r"[\s\x0b\x1c-\x1f\x{85}\pZ]{2}", *special])
         self.stops = {c: tokenizer.token_to_id(c) for c in ".,"}
+        self.line_end = tokenizer.token_to_id(_BYTE_LETTERS[10])
         self.fresh: list[str] = []
         self.flat, self.ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
@@ -91,22 +93,30 @@ class PieceEncoder(dict):
         tokenize = self.tokenizer.model.tokenize
         odd = {}
         for piece in self.fresh:
-            head = piece.endswith("\n\n")
-            text = piece[:-2] if head else piece
-            word = text.rstrip(".,")
+            before, word, stop = " ", piece, ""
+            if not piece.isalpha():
+                if piece.endswith("\n\n"):
+                    before, word = "", piece[:-2]
+                elif piece.startswith("\n"):
+                    before, word = "\n", piece[1:]
+                text = word
+                word = text.rstrip(".,")
+                stop = text[len(word) :]
             # Latin words and their full stops are split as the pattern would split them.
             plain = word.isascii()
-            if word.isalpha() and len(text) - len(word) < 2 and (plain or max(word) < "\u0250"):
+            if word.isalpha() and len(stop) < 2 and (plain or max(word) < "\u0250"):
                 if not plain:
-                    word = word.encode().decode("latin-1").translate(_BYTE_LETTERS)
-                found = [t.id for t in tokenize(word if head else "Ġ" + word)]
-                if text[-1] in ".,":
-                    found.append(self.stops[text[-1]])
+                    word = codecs.charmap_decode(word.encode(), "strict", _BYTE_LETTERS)[0]
+                found = [t.id for t in tokenize("Ġ" + word if before == " " else word)]
+                if before == "\n":
+                    found.insert(0, self.line_end)
+                if stop:
+                    found.append(self.stops[stop])
+                ids += found
+                lengths.append(len(found))
             else:
-                odd[len(lengths)] = text if head else " " + text
-                found = []
-            ids += found
-            lengths.append(len(found))
+                odd[len(lengths)] = before + word + stop
+                lengths.append(0)
         sizes = np.array(lengths, np.int64)
         flat = np.array(ids, np.uint32)
         if odd:
@@ -138,7 +148,7 @@ class PieceEncoder(dict):
             if uncut[i]:
                 whole[i] = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
                 continue
-            parts = text.split(" ")
+            parts = text.replace("\n", " \n").split(" ")
             parts[0] += "\n\n"  # marks the piece without a space before it; no piece has this in it
             counts[i] = len(parts)
             pieces += parts
@@ -158,6 +168,34 @@ class PieceEncoder(dict):
         return ids, lengths
 
 
+@functools.cache
+def _encoder(vocabulary: str) -> PieceEncoder:
+    """The encoder of a worker process: a task goes on with the pieces that earlier ones learned."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    from tokenizers import Tokenizer
+
+    return PieceEncoder(Tokenizer.from_file(vocabulary))
+
+
+def _numbered(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs in order, and each pair's number among them.
+
+    Pairs and places fit in 64 bits together unless symbols are very many. Sorting those is several
+    times faster than sorting places by pair.
+    """
+    left, right = pairs >> np.uint64(32), pairs & np.uint64(0xFFFFFFFF)
+    wide, places = int(max(left.max(), right.max())).bit_length(), len(pairs).bit_length()
+    if 2 * wide + places > 64:
+        return np.unique(pairs, return_inverse=True)
+    packed = np.sort((left << np.uint64(wide) | right) << np.uint64(places) | np.arange(len(pairs), dtype=np.uint64))
+    found = packed >> np.uint64(places)
+    new = np.append(True, found[1:] != found[:-1])
+    number = np.empty(len(pairs), np.int64)
+    number[(packed & np.uint64((1 << places) - 1)).astype(np.int64)] = np.cumsum(new) - 1
+    distinct = found[new]
+    return distinct >> np.uint64(wide) << np.uint64(32) | distinct & np.uint64((1 << wide) - 1), number
+
+
 def compress(ids: np.ndarray, doc_ends: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Re-Pair over one block: the symbols left, where documents end in them, and the rules.
 
@@ -169,41 +207,46 @@ def compress(ids: np.ndarray, doc_ends: np.ndarray, base: int) -> tuple[np.ndarr
     filled = doc_ends[np.diff(doc_ends, prepend=0) > 0]
     closing[filled - 1] = True
     lefts, rights = [], []
-    while len(symbols) > 1:
-        left, right = symbols[:-1], symbols[1:]
-        # Pairs in rarely hit slots of a hash table are rare; the others are counted exactly.
-        slot = ((left * np.uint32(2654435761)) ^ (right * np.uint32(2246822519))) * np.uint32(3266489917) >> np.uint32(
-            32 - _BUCKETS
-        )
-        at = np.flatnonzero((np.bincount(slot, minlength=1 << _BUCKETS) >= MIN_PAIRS)[slot] & ~closing[:-1])
-        pairs, pair = np.unique(left[at].astype(np.uint64) << np.uint64(32) | right[at], return_inverse=True)
+    rules = 0
+    # Where pairs may be frequent. A rare pair never becomes frequent later, only those with new symbols are looked at anew.
+    at = np.flatnonzero(~closing)
+    while len(at):
+        pairs, pair = _numbered(symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1])
         count = np.bincount(pair, minlength=len(pairs))
         often = count[pair] >= MIN_PAIRS
         at, pair = at[often], pair[often]
         if not len(at):
             break
+        frequent = at
         # Where a pair overlaps itself in a row, take every other one, beginning with the first.
         run = np.concatenate([np.zeros(1, bool), (np.diff(at) == 1) & (np.diff(pair) == 0)])
         place = np.arange(len(at))
         first = (place - np.maximum.accumulate(np.where(run, 0, place))) % 2 == 0
         at, pair = at[first], pair[first]
-        rank = np.zeros(len(symbols) + 1, np.int64)
-        rank[at] = count[pair] * len(pairs) + pair + 1
-        wins = (rank[at] > rank[at - 1]) & (rank[at] > rank[at + 1])
+        rank = count[pair] * len(pairs) + pair
+        after = (np.diff(at) == 1) & (rank[1:] > rank[:-1])
+        before = (np.diff(at) == 1) & ~after
+        wins = ~(np.append(after, False) | np.append(False, before))
         at, pair = at[wins], pair[wins]
         ruled = np.bincount(pair, minlength=len(pairs)) >= MIN_PAIRS
         at, pair = at[ruled[pair]], pair[ruled[pair]]
         if not len(at):
             break
-        number = base + sum(map(len, lefts)) + np.cumsum(ruled) - 1
+        number = base + rules + np.cumsum(ruled) - 1
+        rules += int(ruled.sum())
         lefts.append((pairs[ruled] >> np.uint64(32)).astype(np.uint32))
         rights.append(pairs[ruled].astype(np.uint32))
-        symbols = symbols.copy()
         symbols[at] = number[pair]
         closing[at] = closing[at + 1]
         keep = np.ones(len(symbols), dtype=bool)
         keep[at + 1] = False
-        symbols, closing = symbols[keep], closing[keep]
+        again = np.zeros(len(symbols), dtype=bool)
+        again[frequent] = again[at] = True
+        # The symbol before a new one may be new itself, and then begins two places before it.
+        again[np.maximum(at - 1, 0)] = again[np.maximum(at - 2, 0)] = True
+        kept = np.flatnonzero(keep)
+        symbols, closing, again = symbols[kept], closing[kept], again[kept]
+        at = np.flatnonzero(again & ~closing)
     ends = np.zeros(len(doc_ends), np.int64)
     ends[np.diff(doc_ends, prepend=0) > 0] = np.flatnonzero(closing) + 1
     none = np.zeros(0, np.uint32)
@@ -254,11 +297,7 @@ def write_token_table(docs: DataFrame, vocabulary: str, table: str) -> str:
         base = max(json.load(file)["model"]["vocab"].values()) + 1
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(SparkFiles.get(name))
-        encoder = PieceEncoder(tokenizer)
+        encoder = _encoder(SparkFiles.get(name))
         part, block, before = TaskContext.get().partitionId(), 0, 0
         ids: list[np.ndarray] = []
         doc_ids: list[int | None] = []
@@ -279,7 +318,7 @@ def write_token_table(docs: DataFrame, vocabulary: str, table: str) -> str:
             }
             return pa.RecordBatch.from_pylist([row], schema=_ARROW_SCHEMA)
 
-        first_symbol = max(base, tokenizer.get_vocab_size())
+        first_symbol = max(base, encoder.tokenizer.get_vocab_size())
         for batch in batches:
             numbers, texts = batch.column(0).to_pylist(), batch.column(1)
             for at in range(0, len(numbers), 256):
